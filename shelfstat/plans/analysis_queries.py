@@ -569,3 +569,20 @@ SELECT p.type, f.has_markdown, COUNT(*) AS store_weeks, CAST(SUM(w.week_total) A
 FROM w JOIN f ON w.store = f.store AND w.date = f.date JOIN p ON w.store = p.store
 GROUP BY 1, 2
 """
+
+
+def current_sales_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Chain-wide weekly totals over current values only, with the number of current rows."""
+    per_date = _current(spark, root).groupBy("date").agg(
+        F.sum("weekly_sales").cast("double").alias(TOTAL), F.count(F.lit(1)).alias("rows_used")
+    )
+    return per_date.select(
+        date_year("date").alias("year"), date_month("date").alias("month"), "date", TOTAL, "rows_used"
+    ).orderBy("date")
+
+
+CURRENT_SALES_BY_DATE_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, date,
+       CAST(SUM(weekly_sales) AS DOUBLE) AS total_weekly_sales, COUNT(*) AS rows_used
+FROM ({LATEST_SALES_SQL}) GROUP BY date ORDER BY date
+"""

@@ -10,6 +10,7 @@ from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
+    (aq.current_sales_by_date, aq.CURRENT_SALES_BY_DATE_SQL),
     (aq.week_over_week_change, aq.WEEK_OVER_WEEK_CHANGE_SQL),
     (aq.rolling_four_week_sales, aq.ROLLING_FOUR_WEEK_SALES_SQL),
     (aq.year_over_year_store_sales, aq.YEAR_OVER_YEAR_STORE_SALES_SQL),
