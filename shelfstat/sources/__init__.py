@@ -18,6 +18,7 @@ from shelfstat.sources.sales_lines import (
     SALES_HEADER,
     drop_header_lines,
     ingest_sales_lines,
+    ingest_text_deliveries,
     parse_sales_lines,
     quarantine_sales_lines,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "STORE_COLUMNS",
     "drop_header_lines",
     "ingest_sales_lines",
+    "ingest_text_deliveries",
     "load_store_features",
     "load_store_master",
     "parse_sales_lines",

@@ -85,6 +85,16 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("n_fields")
 
 
+def ingest_text_deliveries(lines: DataFrame) -> DataFrame:
+    """Typed sales rows from a text scan of delivery files (``file_name, value`` rows).
+
+    Text scans carry no line numbers, so rows have no ``line_id``; everything
+    else follows :func:`ingest_sales_lines`.
+    """
+    numbered = lines.select(F.lit(None).cast("bigint").alias("line_id"), "file_name", "value")
+    return ingest_sales_lines(numbered).drop("line_id")
+
+
 def ingest_sales_lines(lines: DataFrame) -> DataFrame:
     """Typed sales rows of the well-formed lines, repeated lines kept."""
     return parse_sales_lines(lines).filter(F.col("reason").isNull()).select(*TYPED_LINE_COLUMNS)
