@@ -11,6 +11,10 @@ value`` in three distributed steps:
    rows in higher buckets;
 3. rows are ranked only within their bucket and the offset is added.
 
+The input is read by three branches, so it is checkpointed once to the
+session's shared checkpoint directory; callers pass an aggregated relation
+(one row per ranked item), which keeps that copy small.
+
 Buckets whose values are all equal (and the NULL bucket) need no window at all:
 every row in them has rank offset + 1, so a flood of tied or NULL values never
 meets in one task either. NULL values rank after all others, equal to each other.
@@ -23,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstat.workspace import checkpoint_root
+
 NULL_BUCKET = -1
 
 
@@ -43,6 +49,8 @@ def rank_within_groups(
 ) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows in the same group with a greater ``value``."""
     groups = list(groups)
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     quantiles = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(value), quantiles, accuracy).alias("_bounds")

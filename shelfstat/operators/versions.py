@@ -20,13 +20,19 @@ from shelfstat.sources.readers import SALES_COLUMNS
 SALES_KEY = ["store", "dept", "date"]
 
 
-def latest_sales_version(sales: DataFrame) -> DataFrame:
+def latest_sales_version(sales: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """One row per store, dept and date: the latest arrival, all six columns.
 
     Rows equal in key and ``received_at`` are exact copies, so whichever copy
     ``max_by`` keeps is the same row. A NULL amount on the latest row stays
     NULL. Reapplying the function changes nothing.
+
+    ``cluster_by`` (a prefix of the key, such as store and dept) hash-distributes
+    the rows on those columns before reducing them; a following window or
+    aggregate on the same columns then reuses that single shuffle.
     """
+    if cluster_by:
+        sales = sales.repartition(*cluster_by)
     latest = sales.groupBy(*SALES_KEY).agg(
         F.max_by("weekly_sales", "received_at").alias("weekly_sales"),
         F.max_by("is_holiday", "received_at").alias("is_holiday"),

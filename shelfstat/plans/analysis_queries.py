@@ -39,18 +39,25 @@ def _store_totals(current: DataFrame) -> DataFrame:
 
 
 def week_over_week_change(spark: SparkSession, root: str) -> DataFrame:
-    """Each current store-department-week against the same series one week earlier."""
-    cur = _current(spark, root).select("store", "dept", "date", "weekly_sales")
-    joined = previous_period_value(
-        cur, ["store", "dept"], "date", "weekly_sales", lambda d: F.date_add(d, 7), "prev_weekly_sales"
+    """Each current store-department-week against the same series one week earlier.
+
+    Current values are reduced with the rows already distributed by store and
+    department, so the ``lag`` window over each series reuses that one shuffle.
+    A series holds one row per week, and the previous row only counts when it
+    is exactly seven days earlier: a missing week is not bridged.
+    """
+    cur = latest_sales_version(read_sales(spark, root), cluster_by=["store", "dept"])
+    series = Window.partitionBy("store", "dept").orderBy("date")
+    prev = F.when(
+        F.lag("date").over(series) == F.date_sub("date", 7), F.lag("weekly_sales").over(series)
     )
-    return joined.select(
+    return cur.select(
         "store",
         "dept",
         "date",
         F.col("weekly_sales").cast("double").alias("weekly_sales"),
-        F.col("prev_weekly_sales").cast("double").alias("prev_weekly_sales"),
-        (F.col("weekly_sales") - F.col("prev_weekly_sales")).cast("double").alias("change"),
+        prev.cast("double").alias("prev_weekly_sales"),
+        (F.col("weekly_sales") - prev).cast("double").alias("change"),
     )
 
 
@@ -511,8 +518,14 @@ SELECT store, date, filled AS cpi, (cpi IS NULL AND filled IS NOT NULL) AS cpi_f
 
 
 def sales_anomaly_flags(spark: SparkSession, root: str, min_weeks: int = 8, limit: float = 3.0) -> DataFrame:
-    """Current weekly sales more than ``limit`` standard deviations from their series mean."""
-    cur = _current(spark, root).filter(F.col("weekly_sales").isNotNull())
+    """Current weekly sales more than ``limit`` standard deviations from their series mean.
+
+    The series statistics are window aggregates over store and department,
+    which reuse the shuffle that reduced the rows to current values.
+    """
+    cur = latest_sales_version(read_sales(spark, root), cluster_by=["store", "dept"]).filter(
+        F.col("weekly_sales").isNotNull()
+    )
     series = Window.partitionBy("store", "dept")
     x = F.col("weekly_sales").cast("double")
     stats = cur.select(
