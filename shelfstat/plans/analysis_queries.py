@@ -473,20 +473,19 @@ FROM weekly_dept_sales WHERE weekly_sales < 0 GROUP BY dept
 def store_activity_span(spark: SparkSession, root: str) -> DataFrame:
     """Each selling store's first and last week, weeks with sales and number of departments.
 
-    The two distinct counts come from two pre-aggregated branches (distinct
-    store-weeks, distinct store-departments) joined on store, instead of one
-    plan that copies every raw row once per distinct count.
+    One scan and one aggregate: Spark expands each row once per distinct count
+    and removes repeated (store, date) and (store, dept) pairs map-side, so only
+    distinct pairs are shuffled.
     """
-    sales = read_sales(spark, root)
-    weeks = (
-        sales.select("store", "date")
-        .distinct()
+    return (
+        read_sales(spark, root)
         .groupBy("store")
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("weeks"))
-    )
-    depts = sales.select("store", "dept").distinct().groupBy("store").agg(F.count("dept").alias("departments"))
-    return weeks.join(depts, "store", "left").select(
-        "store", "first_date", "last_date", "weeks", F.coalesce("departments", F.lit(0)).alias("departments")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count_distinct("date").alias("weeks"),
+            F.count_distinct("dept").alias("departments"),
+        )
     )
 
 
