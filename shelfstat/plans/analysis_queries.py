@@ -41,12 +41,13 @@ def _store_totals(current: DataFrame) -> DataFrame:
 def week_over_week_change(spark: SparkSession, root: str) -> DataFrame:
     """Each current store-department-week against the same series one week earlier.
 
-    Current values are reduced with the rows already distributed by store and
-    department, so the ``lag`` window over each series reuses that one shuffle.
-    A series holds one row per week, and the previous row only counts when it
-    is exactly seven days earlier: a missing week is not bridged.
+    One scan: current values come from the map-side-combined reduction (so
+    even a huge group of exact copies is collapsed before any shuffle), then a
+    ``lag`` window runs over each store-department series, which holds one row
+    per week. The previous row only counts when it is exactly seven days
+    earlier: a missing week is not bridged.
     """
-    cur = latest_sales_version(read_sales(spark, root), cluster_by=["store", "dept"])
+    cur = _current(spark, root)
     series = Window.partitionBy("store", "dept").orderBy("date")
     prev = F.when(
         F.lag("date").over(series) == F.date_sub("date", 7), F.lag("weekly_sales").over(series)
@@ -267,11 +268,11 @@ SELECT type, {_MONTH_COLUMNS} FROM t GROUP BY type
 
 def sales_rollup_type_store(spark: SparkSession, root: str) -> DataFrame:
     """Store totals within type, type subtotals and a grand total in one table."""
-    per_store = read_sales(spark, root).groupBy("store").agg(F.sum("weekly_sales").alias("sales_sum"))
-    joined = join_stores(per_store, read_stores(spark, root), ["type"])
-    rolled = joined.rollup("type", "store").agg(
-        F.sum("sales_sum").alias(TOTAL), F.grouping_id().alias("_gid")
-    )
+    per_store = read_sales(spark, root).groupBy("store").agg(F.sum("weekly_sales").alias(r.PARTIAL))
+    listings = r.with_copies(read_stores(spark, root), ["store", "type"])
+    joined = join_stores(per_store, listings, ["type", r.COPIES])
+    _, total = r.weighted_total([])
+    rolled = joined.rollup("type", "store").agg(total, F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return rolled.select("type", "store", level.cast("int").alias("level"), F.col(TOTAL).cast("double").alias(TOTAL))
 
@@ -350,7 +351,7 @@ def sales_orphan_stores(spark: SparkSession, root: str) -> DataFrame:
     per_store = read_sales(spark, root).groupBy("store").agg(
         F.count(F.lit(1)).alias("sales_rows"), F.sum("weekly_sales").cast("double").alias(TOTAL)
     )
-    listed = read_stores(spark, root).select("store")
+    listed = read_stores(spark, root).select("store").distinct()
     return per_store.join(listed, "store", "left_anti")
 
 
@@ -364,7 +365,7 @@ GROUP BY store
 def sales_without_features(spark: SparkSession, root: str) -> DataFrame:
     """Store-weeks with sales but no features row, which the CPI report drops."""
     per_week = read_sales(spark, root).groupBy("store", "date").agg(F.count(F.lit(1)).alias("sales_rows"))
-    weeks = read_features(spark, root).select("store", "date")
+    weeks = read_features(spark, root).select("store", "date").distinct()
     return per_week.join(weeks, ["store", "date"], "left_anti")
 
 
@@ -403,7 +404,7 @@ FROM s JOIN f ON s.store = f.store AND s.date = f.date WHERE s.is_holiday IS DIS
 
 def feature_week_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Weeks missing from each store's feature series between its first and last week."""
-    weeks = read_features(spark, root).select("store", "date")
+    weeks = read_features(spark, root).select("store", "date").distinct()
     spans = weeks.groupBy("store").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     expected = spans.select(
         "store", F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("date")
@@ -519,12 +520,10 @@ SELECT store, date, filled AS cpi, (cpi IS NULL AND filled IS NOT NULL) AS cpi_f
 def sales_anomaly_flags(spark: SparkSession, root: str, min_weeks: int = 8, limit: float = 3.0) -> DataFrame:
     """Current weekly sales more than ``limit`` standard deviations from their series mean.
 
-    The series statistics are window aggregates over store and department,
-    which reuse the shuffle that reduced the rows to current values.
+    The series statistics are window aggregates over each store-department
+    series of current values, one row per week.
     """
-    cur = latest_sales_version(read_sales(spark, root), cluster_by=["store", "dept"]).filter(
-        F.col("weekly_sales").isNotNull()
-    )
+    cur = _current(spark, root).filter(F.col("weekly_sales").isNotNull())
     series = Window.partitionBy("store", "dept")
     x = F.col("weekly_sales").cast("double")
     stats = cur.select(

@@ -4,18 +4,22 @@ Each ``*_totals`` function takes typed DataFrames and returns the report with
 exact decimal totals, unsorted; follow-ups take those totals so that averages
 and sums stay exact. The published form casts totals to double and sorts.
 
-Reports that join sales to a dimension first aggregate sales to the join's
-grain (store, or store and week), inside the map-side partial aggregate. The
-join then moves one row per store or store-week instead of one per department
-row, roughly a hundredfold less shuffle, with the same totals: each sales row
-still counts once per matching dimension row, and an all-NULL group sum stays
-NULL.
+Reports that join sales to a dimension aggregate both sides before the join.
+Sales are summed to the join's grain (store, or store and week) inside the
+map-side partial aggregate; the dimension is reduced to its distinct
+(key, attribute) rows with the number of copies of each. The join then moves
+one row per store or store-week instead of one per department row, roughly a
+hundredfold less shuffle, and a store or store-week listed many times is one
+row with a count, never a hot join key. Totals are unchanged: each sales row
+still counts once per matching dimension row (sum x copies, exact in decimal),
+and an all-NULL group sum stays NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shelfstat.functions.arithmetic import row_total
 from shelfstat.functions.calendar import date_month, date_year
@@ -37,6 +41,7 @@ from shelfstat.operators.relational import (
 from shelfstat.sources.readers import MARKDOWN_COLUMNS
 
 PARTIAL = "sales_sum"
+COPIES = "copies"
 MARKDOWN_TOTALS = [f"total_{c}" for c in MARKDOWN_COLUMNS]
 
 # Default thresholds of the two "high sales" follow-ups.
@@ -48,6 +53,17 @@ def _sales_at(sales: DataFrame, keys: list) -> DataFrame:
     return total_by(sales, keys, "weekly_sales", PARTIAL)
 
 
+def with_copies(dimension: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct rows of ``cols`` with the number of times each occurs."""
+    return dimension.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def weighted_total(keys: list) -> list:
+    """Group ``keys`` summing the partial sums once per dimension copy (1 when unmatched)."""
+    weight = F.coalesce(F.col(COPIES), F.lit(1)).cast(DecimalType(20, 0))
+    return [keys, F.sum(F.col(PARTIAL) * weight).cast(DecimalType(38, 2)).alias(TOTAL)]
+
+
 # --- reports ---------------------------------------------------------------------
 
 
@@ -63,20 +79,26 @@ def temperature_year_totals(sales: DataFrame, features: DataFrame) -> DataFrame:
     matched rows without a temperature form the NULL temperature group.
     """
     weekly = _sales_at(sales, ["store", "date", "is_holiday"])
-    joined = join_features_left(weekly, features, ["temperature"])
-    return total_by(joined, ["temperature", date_year("date").alias("year")], PARTIAL, TOTAL)
+    temps = with_copies(features, ["store", "date", "is_holiday", "temperature"])
+    joined = join_features_left(weekly, temps, ["temperature", COPIES])
+    keys, total = weighted_total(["temperature", date_year("date").alias("year")])
+    return joined.groupBy(*keys).agg(total)
 
 
 def store_size_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales per distinct store size (NULL size is one group)."""
     per_store = _sales_at(sales, ["store"])
-    return total_by(join_stores(per_store, stores, ["size"]), ["size"], PARTIAL, TOTAL)
+    joined = join_stores(per_store, with_copies(stores, ["store", "size"]), ["size", COPIES])
+    keys, total = weighted_total(["size"])
+    return joined.groupBy(*keys).agg(total)
 
 
 def type_month_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales per store type and calendar month, all years pooled."""
     per_store = _sales_at(sales, ["store", date_month("date").alias("month")])
-    return total_by(join_stores(per_store, stores, ["type"]), ["type", "month"], PARTIAL, TOTAL)
+    joined = join_stores(per_store, with_copies(stores, ["store", "type"]), ["type", COPIES])
+    keys, total = weighted_total(["type", "month"])
+    return joined.groupBy(*keys).agg(total)
 
 
 def markdown_year_totals(features: DataFrame) -> DataFrame:
@@ -97,7 +119,9 @@ def complete_markdown_year_totals(features: DataFrame) -> DataFrame:
 def store_type_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales per store type (NULL type is one group)."""
     per_store = _sales_at(sales, ["store"])
-    return total_by(join_stores(per_store, stores, ["type"]), ["type"], PARTIAL, TOTAL)
+    joined = join_stores(per_store, with_copies(stores, ["store", "type"]), ["type", COPIES])
+    keys, total = weighted_total(["type"])
+    return joined.groupBy(*keys).agg(total)
 
 
 def fuel_price_by_year(features: DataFrame) -> DataFrame:
@@ -118,7 +142,9 @@ def weekly_date_totals(sales: DataFrame) -> DataFrame:
 def cpi_totals(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Sales at each exact CPI value, from sales inner-joined to weekly features."""
     weekly = _sales_at(sales, ["store", "date"])
-    return total_by(join_features_inner(weekly, features, ["cpi"]), ["cpi"], PARTIAL, TOTAL)
+    joined = join_features_inner(weekly, with_copies(features, ["store", "date", "cpi"]), ["cpi", COPIES])
+    keys, total = weighted_total(["cpi"])
+    return joined.groupBy(*keys).agg(total)
 
 
 def department_totals(sales: DataFrame) -> DataFrame:
