@@ -9,7 +9,6 @@ sales versions and the ingestion of raw delivery lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfstat.functions.calendar import date_day, date_month, date_year
 from shelfstat.operators.relational import join_features_inner, join_features_left, join_stores
