@@ -148,10 +148,23 @@ JOBS_BY_NAME = {job.name: job for job in REPORT_JOBS}
 
 
 def publish_report(
-    spark: SparkSession, job: ReportJob, sources: Sources, out_root: str
+    spark: SparkSession,
+    job: ReportJob,
+    sources: Sources,
+    out_root: str,
+    partition_by: list[str] | None = None,
 ) -> list[tuple[str, str, int]]:
-    """Compute ``job``'s report once and publish it; return (report, layout, rows) records."""
+    """Compute ``job``'s report once and publish it; return (report, layout, rows) records.
+
+    The partitioned layout is written from rows hash-distributed on the
+    partition columns over the cluster's default parallelism: each partition
+    value is written by exactly one task (one file per folder), and reports
+    with many distinct values (one folder per CPI value, say) are written by
+    all tasks in parallel. ``partition_by`` overrides the job's partition
+    columns, e.g. to avoid one folder per value of a near-unique key.
+    """
     out = out_root.rstrip("/")
+    parts = partition_by or job.partition_by
     written: list[tuple[str, str, int]] = []
     with cached(job.build(sources)) as totals:
         published = sort_by_keys(to_double(totals, job.measures), job.order)
@@ -159,7 +172,12 @@ def publish_report(
         sink_csv(published, f"{out}/{job.name}/csv")
         sink_parquet(published, f"{out}/{job.name}/parquet")
         sink_orc(published, f"{out}/{job.name}/orc")
-        sink_partitioned(published, f"{out}/{job.name}/partitioned", job.partition_by)
+        sink_partitioned(
+            to_double(totals, job.measures).select(*published.columns),
+            f"{out}/{job.name}/partitioned",
+            parts,
+            files=spark.sparkContext.defaultParallelism,
+        )
         written += [(job.name, layout, rows) for layout in LAYOUTS]
         for name, follow_up in job.follow_ups.items():
             with cached(follow_up(spark, totals)) as result:
