@@ -214,12 +214,23 @@ def published_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/_manifest")
 
 
-def high_groups_of(job_name: str, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The 'high sales' follow-up of a job and its row count, from the job's totals."""
-    if job_name == "store_holiday_job":
-        high = r.high_store_holiday_sales(totals)
-    elif job_name == "temperature_year_job":
-        high = r.high_temperature_year_sales(totals)
-    else:
-        raise ValueError(f"{job_name} has no threshold follow-up")
-    return to_double(high, [TOTAL]), r.high_group_count(high).select(F.col("row_count"))
+THRESHOLD_FOLLOW_UPS = {
+    "store_holiday_job": ("high_store_holiday_sales", r.STORE_HOLIDAY_THRESHOLD, ["store", "is_holiday"]),
+    "temperature_year_job": ("high_temperature_year_sales", r.TEMPERATURE_YEAR_THRESHOLD, ["temperature", "year"]),
+}
+
+
+def threshold_follow_ups(
+    spark: SparkSession, job_name: str, out_root: str, threshold: float | None = None
+) -> dict[str, DataFrame]:
+    """The job's groups above its threshold and their count, from its published Parquet copy.
+
+    Reading the published copy answers the follow-ups without computing the
+    report again; the totals are the published doubles, and a strict comparison
+    with a whole-number threshold gives the same groups as the exact decimals.
+    """
+    name, default, order = THRESHOLD_FOLLOW_UPS[job_name]
+    published = spark.read.parquet(f"{out_root.rstrip('/')}/{job_name}/parquet")
+    high = sort_by_keys(published.filter(F.col(TOTAL) > F.lit(default if threshold is None else threshold)), order)
+    count = high.agg(F.count(F.lit(1)).alias("row_count"))
+    return {name: high, name.replace("_sales", "_count"): count}

@@ -95,3 +95,21 @@ def test_rerun_removes_stale_partitions(spark, scratch_dir):
     assert [tuple(r) for r in back] == [(1, False, 10.0)]
     csv_rows = read_published(spark, os.path.join(out, "store_holiday_job", "csv"), "csv", schema).collect()
     assert [tuple(r) for r in csv_rows] == [(1, False, 10.0)]
+
+
+def test_threshold_follow_ups_from_published_copy(spark, scratch_dir):
+    from shelfstat.plans.publishing import threshold_follow_ups
+
+    root = sf_dir("sf0.01")
+    out = os.path.join(scratch_dir, "published")
+    run_report_job(spark, "store_holiday_job", root, out)
+    got = threshold_follow_ups(spark, "store_holiday_job", out)
+    assert_same_rows(spark_rows(got["high_store_holiday_sales"]),
+                     spark_rows(rq.high_store_holiday_sales(spark, root)), ordered=True)
+    assert_same_rows(spark_rows(got["high_store_holiday_count"]), spark_rows(rq.high_store_holiday_count(spark, root)))
+    run_report_job(spark, "temperature_year_job", root, out)
+    got = threshold_follow_ups(spark, "temperature_year_job", out)
+    assert_same_rows(spark_rows(got["high_temperature_year_sales"]),
+                     spark_rows(rq.high_temperature_year_sales(spark, root)), ordered=True)
+    assert_same_rows(spark_rows(got["high_temperature_year_count"]),
+                     spark_rows(rq.high_temperature_year_count(spark, root)))
