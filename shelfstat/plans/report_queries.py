@@ -9,7 +9,11 @@ the source tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from shelfstat.functions.arithmetic import exact_mean, safe_ratio
+from shelfstat.functions.calendar import date_year as date_year_col
 from shelfstat.operators.relational import TOTAL, sort_by_keys, to_double
 from shelfstat.plans import reports as r
 from shelfstat.plans.typed_sql import TYPED_FEATURES_SQL, TYPED_STORES_SQL
@@ -364,3 +368,74 @@ def store_holiday_preview(spark: SparkSession, root: str, n: int = 20) -> DataFr
 
 
 STORE_HOLIDAY_PREVIEW_SQL = STORE_HOLIDAY_SQL.strip() + " LIMIT 20"
+
+
+# --- further reports in the same vein ---------------------------------------------------
+
+
+def unemployment_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean regional unemployment rate over the store-weeks of each year, beside fuel prices."""
+    features = read_features(spark, root).withColumn("year", date_year_col("date"))
+    return sort_by_keys(
+        features.groupBy("year").agg(exact_mean("unemployment").alias("average_unemployment")), ["year"]
+    )
+
+
+UNEMPLOYMENT_BY_YEAR_SQL = f"""
+WITH f AS ({TYPED_FEATURES_SQL})
+SELECT CAST(year(date) AS INTEGER) AS year,
+       SUM(unemployment) / COUNT(unemployment) AS average_unemployment
+FROM f GROUP BY 1 ORDER BY 1
+"""
+
+
+def holiday_share_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's share of its total sales made in holiday weeks, from the store and holiday report."""
+    totals = r.store_holiday_totals(read_sales(spark, root))
+    per_store = totals.groupBy("store").agg(
+        F.sum(F.when(F.col("is_holiday"), F.col(TOTAL))).alias("holiday_sales"),
+        F.sum(TOTAL).alias(TOTAL),
+    )
+    return sort_by_keys(
+        per_store.select(
+            "store",
+            F.col("holiday_sales").cast("double").alias("holiday_sales"),
+            F.col(TOTAL).cast("double").alias(TOTAL),
+            safe_ratio("holiday_sales", TOTAL).alias("holiday_share"),
+        ),
+        ["store"],
+    )
+
+
+HOLIDAY_SHARE_BY_STORE_SQL = """
+WITH t AS (SELECT store, SUM(weekly_sales) FILTER (WHERE is_holiday) AS h, SUM(weekly_sales) AS total
+           FROM weekly_dept_sales GROUP BY store)
+SELECT store, CAST(h AS DOUBLE) AS holiday_sales, CAST(total AS DOUBLE) AS total_weekly_sales,
+       CASE WHEN total <> 0 THEN CAST(h AS DOUBLE) / CAST(total AS DOUBLE) END AS holiday_share
+FROM t ORDER BY store
+"""
+
+
+def markdowns_by_type_year(spark: SparkSession, root: str) -> DataFrame:
+    """The five markdown totals per store type and year, features joined to the store list.
+
+    Features are first summed per store and year, and the store list reduced to
+    distinct (store, type) listings with their copy counts, so the join moves
+    one row per store-year.
+    """
+    per_store = r.markdown_year_totals(read_features(spark, root))
+    listings = r.with_copies(read_stores(spark, root), ["store", "type"])
+    joined = per_store.join(listings, "store")
+    weight = F.col(r.COPIES).cast(DecimalType(20, 0))
+    totals = joined.groupBy("type", "year").agg(
+        *[F.sum(F.col(c) * weight).cast("double").alias(c) for c in r.MARKDOWN_TOTALS]
+    )
+    return sort_by_keys(totals, ["type", "year"])
+
+
+MARKDOWNS_BY_TYPE_YEAR_SQL = f"""
+WITH f AS ({TYPED_FEATURES_SQL}), t AS ({TYPED_STORES_SQL})
+SELECT t.type, CAST(year(f.date) AS INTEGER) AS year,
+  {", ".join(f"CAST(SUM(f.markdown{i}) AS DOUBLE) AS total_markdown{i}" for i in range(1, 6))}
+FROM f JOIN t ON f.store = t.store GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""

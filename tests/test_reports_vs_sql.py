@@ -37,6 +37,9 @@ CASES = [
     (rq.high_store_holiday_count, rq.HIGH_STORE_HOLIDAY_COUNT_SQL, True),
     (rq.high_temperature_year_count, rq.HIGH_TEMPERATURE_YEAR_COUNT_SQL, True),
     (rq.store_holiday_preview, rq.STORE_HOLIDAY_PREVIEW_SQL, True),
+    (rq.unemployment_by_year, rq.UNEMPLOYMENT_BY_YEAR_SQL, True),
+    (rq.holiday_share_by_store, rq.HOLIDAY_SHARE_BY_STORE_SQL, True),
+    (rq.markdowns_by_type_year, rq.MARKDOWNS_BY_TYPE_YEAR_SQL, True),
     (lq.load_store_master, lq.LOAD_STORE_MASTER_SQL, False),
     (lq.load_store_features, lq.LOAD_STORE_FEATURES_SQL, False),
     (lq.complete_feature_rows, lq.COMPLETE_FEATURE_ROWS_SQL, False),
