@@ -52,14 +52,18 @@ def rank_within_groups(
     checkpoint_root(df.sparkSession)
     df = df.checkpoint()
     quantiles = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*groups).agg(
-        F.percentile_approx(F.col(value), quantiles, accuracy).alias("_bounds")
-    )
-    bucketed = _join_null_safe(df, bounds, groups).withColumn(
-        "_bucket",
-        F.when(F.col(value).isNull(), F.lit(NULL_BUCKET)).otherwise(
-            F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-        ),
+    if quantiles:
+        bounds = df.groupBy(*groups).agg(
+            F.percentile_approx(F.col(value), quantiles, accuracy).alias("_bounds")
+        )
+        below = F.filter("_bounds", lambda b: b < F.col(value))
+        position = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(F.size(below))
+        bucketed = _join_null_safe(df, bounds, groups)
+    else:
+        position = F.lit(0)
+        bucketed = df.withColumn("_bounds", F.lit(None))
+    bucketed = bucketed.withColumn(
+        "_bucket", F.when(F.col(value).isNull(), F.lit(NULL_BUCKET)).otherwise(position)
     ).drop("_bounds")
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(
         F.count(F.lit(1)).alias("_rows"),
