@@ -196,10 +196,13 @@ def publish_all_reports(spark: SparkSession, root: str, out_root: str | None = N
     """Build and publish every report and follow-up; return the manifest of outputs.
 
     Without ``out_root`` the outputs go to a fresh folder under the session's
-    shared checkpoint directory. The manifest is written last, so its presence
-    marks a complete run; a rerun into the same root replaces every output.
+    shared checkpoint directory. A rerun into the same root replaces every
+    output; it first replaces the manifest with an empty one and writes the
+    full manifest last, so a manifest never lists outputs of a run that has not
+    finished.
     """
     out_root = out_root or new_work_dir(spark, "published-reports")
+    sink_parquet(spark.createDataFrame([], MANIFEST_COLUMNS).coalesce(1), f"{out_root.rstrip('/')}/_manifest")
     sources = Sources.read(spark, root)
     records: list[tuple[str, str, int]] = []
     for job in REPORT_JOBS:

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from shelfstat.plans import report_queries as rq
@@ -113,3 +115,19 @@ def test_threshold_follow_ups_from_published_copy(spark, scratch_dir):
                      spark_rows(rq.high_temperature_year_sales(spark, root)), ordered=True)
     assert_same_rows(spark_rows(got["high_temperature_year_count"]),
                      spark_rows(rq.high_temperature_year_count(spark, root)))
+
+
+def test_rerun_empties_the_manifest_until_it_finishes(spark, scratch_dir, monkeypatch):
+    from shelfstat.plans import publishing
+
+    root = sf_dir("sf0.001")
+    out = os.path.join(scratch_dir, "published")
+    assert publish_all_reports(spark, root, out).count() == 54
+
+    def stop_midway(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(publishing, "publish_report", stop_midway)
+    with pytest.raises(RuntimeError):
+        publishing.publish_all_reports(spark, root, out)
+    assert publishing.published_manifest(spark, out).count() == 0
