@@ -27,7 +27,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], share: float, mo
 
     Sources take ``weights`` in turn, ordered by name with NULL last, and divide ``share``
     times all words among them. No target exceeds ``most`` times its source: what is over
-    goes to the other sources by weight. With ``filled`` sources held at their limit, the
+    goes to the other sources by weight. Once some sources are held at their limit, the
     others get one common amount per unit of weight; the right amount is the first that
     leaves the next source under its limit. The windows see one row per source.
     """
@@ -68,7 +68,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return taken
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts], np.int64)
+    taken = np.array([int(c) * budget // total if size else 0 for c, size in zip(counts, lengths)], np.int64)
     rest = budget - int((taken * lengths).sum())
     for i in np.argsort(-lengths):
         if 0 < lengths[i] <= rest and taken[i] < counts[i]:
