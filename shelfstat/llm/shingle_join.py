@@ -5,9 +5,11 @@ more parts than that, two such sets agree on a whole part, and the content of a
 serve as an equality key. The number of parts follows from the size of the sets, so sets are
 treated in bands of about equal size, and a set near the top of its band joins the next one.
 
-Keys only nominate pairs; every link is confirmed on the whole sets. Within a key, documents
-are compared with one of them first. Documents that a comparison has already put into one
-group need no further links between them, so only what remains apart is compared in full.
+Keys only nominate pairs. A pair must then pass a comparison of short sketches, which never
+turns a similar pair away, and is confirmed on the whole sets. Equal sets are one node from
+the start. Within a key, all nodes are compared with one of them first; nodes that this puts
+into one group need no further links between them, so only what is still apart is compared
+in full.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstat.llm.components import connected_components
@@ -82,20 +84,35 @@ def signatures(shingles: np.ndarray, bands: list[Band], similarity: int) -> np.n
     return np.concatenate(keys)
 
 
+# Words of 64 bits in a sketch. Bit i tells if an odd number of shingles hash to i, so two
+# sketches differ in no more bits than their sets differ in shingles.
+_SKETCH = [f"bits{i}" for i in range(8)]
+_DIGEST = ["n_shingles", "high", "low"]
+
+
+def _digest(shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """128 bits that tell a set from others, and its sketch."""
+    scattered = mix(shingles)
+    high, low = (x.sum(dtype=np.uint64).view(np.int64) for x in (scattered, mix(~shingles)))
+    odd = np.bincount((scattered >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return int(high), int(low), np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _set_digests(docs: DataFrame, width: int) -> DataFrame:
-    """Size of every document's set and 128 bits that tell different sets apart."""
+    """Size, digest and sketch of every text's set."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"], width)
-            sums = [[int(s.sum(dtype=np.uint64)) for s in (mix(x), mix(~x))] for x in sets]
-            high, low = (np.array([s[i] for s in sums], np.uint64).view(np.int64) for i in (0, 1))
+            digests = [_digest(x) for x in sets]
+            sketches = np.array([d[2] for d in digests], np.int64).reshape(-1, len(_SKETCH))
+            numbers = [[len(x) for x in sets], [d[0] for d in digests], [d[1] for d in digests], *sketches.T]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array([len(x) for x in sets], pa.int64()), pa.array(high), pa.array(low)],
-                ["doc", "n_shingles", "high", "low"],
+                [batch["doc"], *(pa.array(x, pa.int64()) for x in numbers)], ["doc", *_DIGEST, *_SKETCH]
             )
 
-    return docs.mapInArrow(digest, "doc long, n_shingles long, high long, low long")
+    columns = ", ".join(f"{name} long" for name in ("doc", *_DIGEST, *_SKETCH))
+    return docs.mapInArrow(digest, columns)
 
 
 def _keyed(docs: DataFrame, width: int, similarity: int) -> DataFrame:
@@ -108,10 +125,10 @@ def _keyed(docs: DataFrame, width: int, similarity: int) -> DataFrame:
             for doc, shingles in zip(batch["doc"].to_pylist(), shingle_sets(batch["text"], width)):
                 if not len(shingles):
                     continue
-                digest = (len(shingles), int(mix(shingles).sum(dtype=np.uint64)))
-                if digest in met:
+                content = (len(shingles), int(mix(shingles).sum(dtype=np.uint64)))
+                if content in met:
                     continue
-                met.add(digest)
+                met.add(content)
                 if len(shingles) >= bands[-1].low:
                     bands = size_bands(len(shingles), similarity)
                 found = signatures(shingles, bands, similarity)
@@ -126,31 +143,44 @@ def _keyed(docs: DataFrame, width: int, similarity: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """The shingle hashes of every document."""
+    """The shingle hashes of every ``node``; texts whose digest is not ``high`` are passed over."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x.view(np.int64) for x in shingle_sets(batch["text"], width)]
-            offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            values = np.concatenate([np.zeros(0, np.int64), *sets])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc", "shingles"]
-            )
+            wanted = zip(batch["doc"].to_pylist(), batch["high"].to_pylist(), shingle_sets(batch["text"], width))
+            found = [(doc, x.view(np.int64)) for doc, high, x in wanted if _digest(x)[0] == high]
+            offsets = np.cumsum([0, *(len(x) for _, x in found)], dtype=np.int32)
+            values = np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            yield pa.RecordBatch.from_arrays([pa.array([doc for doc, _ in found], pa.int64()), lists], ["node", "shingles"])
 
-    return docs.mapInArrow(hashes, "doc long, shingles array<long>")
+    return docs.mapInArrow(hashes, "node long, shingles array<long>")
+
+
+def _may_link(similarity: int) -> Column:
+    """Whether the sketches of nodes ``a`` and ``b`` leave room for the similarity."""
+    differ = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _SKETCH)
+    return (100 + similarity) * differ <= (100 - similarity) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(left, "a").join(right, "b").select(
+    both = pairs.distinct().join(left, "a").join(right, "b").select(
         "a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes")
     )
     return both.where(100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def _still_apart(keyed: DataFrame, components: DataFrame) -> DataFrame:
+    """Nodes with their ``group``, for the keys whose nodes are in more than one group."""
+    placed = keyed.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
+    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return placed.join(split.select("key"), "key", "left_semi")
+
+
 def link_similar(
     docs: DataFrame, width: int = 5, similarity: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -159,67 +189,70 @@ def link_similar(
     Documents link if their sets of ``width``-word shingles have a Jaccard similarity of
     ``similarity`` percent or more; the component is the smallest key reachable by links.
     NULL, empty and blank texts have no shingles and stay alone. Rows that repeat a key are
-    one document with the links of all its texts, and the largest set gives its size. Keys
-    are whole numbers; rows with a NULL key are left out, and other columns are not read.
+    one document, judged by the text with the largest set. Keys are whole numbers; rows with
+    a NULL key are left out, and other columns are not read.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     read = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
 
-    digests = _set_digests(read, width).checkpoint()
-    content = ["n_shingles", "high", "low"]
-    first = digests.where("n_shingles > 0").groupBy(*content).agg(F.min("doc").alias("first"))
-    equal = digests.join(first, content).where("doc != first")
-    links = equal.select(F.col("doc").alias("a"), F.col("first").alias("b")).checkpoint()
-    components = connected_components(links).checkpoint()
+    digests = (
+        _set_digests(read, width)
+        .groupBy("doc")
+        .agg(F.max(F.struct(*_DIGEST, *_SKETCH)).alias("set"))
+        .select("doc", "set.*")
+        .checkpoint()
+    )
+    first = digests.where("n_shingles > 0").groupBy(*_DIGEST).agg(F.min("doc").alias("node"))
+    nodes = digests.join(first, _DIGEST).select("doc", "node")
+    sketches = digests.join(nodes.where("doc = node").select("node"), F.col("doc") == F.col("node")).drop("doc", "low")
 
     # Keys that only one document has link nothing; what remains is a small part.
-    shared_folder, sets_folder = (new_work_dir(spark, name) for name in ("shared-shingle-keys", "shingle-sets"))
     of_key = Window.partitionBy("key")
-    _keyed(read, width, similarity).select(
-        "key", "doc", F.min("doc").over(of_key).alias("least"), F.max("doc").over(of_key).alias("greatest")
-    ).where("least < greatest").write.parquet(shared_folder)
-    shared = spark.read.parquet(shared_folder)
-    _sets(read.join(shared.select("doc").distinct(), "doc", "left_semi"), width).write.parquet(sets_folder)
+    ends = F.min("doc").over(of_key).alias("least"), F.max("doc").over(of_key).alias("greatest")
+    keyed = (
+        _keyed(read, width, similarity)
+        .select("key", "doc", *ends)
+        .where("least < greatest")
+        .join(nodes, "doc")
+        .select("key", "node")
+        .distinct()
+        .checkpoint()
+    )
+    wanted = keyed.select("node").distinct().join(sketches.select("node", "high"), "node")
+    sets_folder = new_work_dir(spark, "shingle-sets")
+    _sets(read.join(wanted, F.col("doc") == F.col("node")), width).write.parquet(sets_folder)
     sets = spark.read.parquet(sets_folder)
 
-    for partner in ("least", "greatest", None):
-        pairs = _still_apart(shared, components, partner).distinct().checkpoint()
-        if pairs.isEmpty():
-            break
-        links = links.union(_confirmed(pairs, sets, similarity)).checkpoint()
-        components = connected_components(links).checkpoint()
-
-    sizes = digests.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles"))
-    return sizes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-        F.col("doc").alias(key), "n_shingles", F.coalesce("component", "doc").alias("component_id")
+    star = keyed.join(keyed.groupBy("key").agg(F.min("node").alias("least")), "key").where("node != least")
+    pairs = star.select(F.col("node").alias("first"), F.col("least").alias("second")).distinct()
+    near = (
+        pairs.join(sketches.alias("a"), F.col("first") == F.col("a.node"))
+        .join(sketches.alias("b"), F.col("second") == F.col("b.node"))
+        .where(_may_link(similarity))
+        .select(F.col("first").alias("a"), F.col("second").alias("b"))
     )
+    links = _confirmed(near, sets, similarity).checkpoint()
+    components = connected_components(links).checkpoint()
 
-
-def _still_apart(shared: DataFrame, components: DataFrame, partner: str | None) -> DataFrame:
-    """Pairs of documents that share a key but no component yet.
-
-    With a ``partner`` column every document is paired with that one document of its key, else
-    with all that are in another component.
-    """
-    group = F.coalesce("component", "doc")
-    placed = (
-        shared.join(components.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("group", group)
-        .select("key", "doc", "least", "greatest", "group")
-    )
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_rows = placed.join(split.select("key"), "key", "left_semi")
-    if partner:
-        other = components.select(F.col("node").alias(partner), F.col("component").alias("other"))
-        return (
-            open_rows.join(other, partner, "left")
-            .where(F.col("group") != F.coalesce("other", partner))
-            .select(F.col("doc").alias("a"), F.col(partner).alias("b"))
+    apart = _still_apart(keyed, components).join(sketches, "node").checkpoint()
+    near = (
+        apart.alias("a")
+        .join(
+            apart.alias("b"),
+            (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & _may_link(similarity),
         )
-    left = open_rows.select("key", F.col("doc").alias("a"), F.col("group").alias("of_a"))
-    right = open_rows.select("key", F.col("doc").alias("b"), F.col("group").alias("of_b"))
-    return left.join(right, "key").where("of_a < of_b").select("a", "b")
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    )
+    links = links.union(_confirmed(near, sets, similarity))
+    components = connected_components(links)
+
+    return (
+        digests.select("doc", "n_shingles")
+        .join(nodes, "doc", "left")
+        .join(components, "node", "left")
+        .select(F.col("doc").alias(key), "n_shingles", F.coalesce("component", "node", "doc").alias("component_id"))
+    )
 
 
 def document_similarity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_table_equals_comparing_all_pairs(spark):
 
 
 def test_repeated_keys_clashing_columns_and_empty_table(spark):
-    rows = [(1, "a b c d e f", 1), (2, "q r s t u v", 1), (2, "a b c d e f", 1), (2, "a b c d e f", 1), (None, "a b c d e f", 1)]
+    rows = [(1, "a b c d e f", 1), (2, "q r", 1), (2, "a b c d e f", 1), (2, "a b c d e f", 1), (None, "a b c d e f", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc int")
     assert sorted(map(tuple, link_similar(docs).collect())) == [(1, 2, 1), (2, 2, 1)]
     assert link_similar(docs.limit(0)).count() == 0
