@@ -18,17 +18,14 @@ from shelfstat.workspace import checkpoint_root, new_work_dir
 _BUCKETS = 1 << 18
 
 
-def _hashed_words(text: Column) -> Column:
-    return F.transform(words_of(text), lambda word: F.xxhash64(word))
-
-
 def _bucket(word: Column) -> Column:
     return word.bitwiseAND(_BUCKETS - 1).cast("int")
 
 
 def _frequency_classes(docs: DataFrame) -> Column:
     """For every bucket of words, the binary logarithm of how often its words occur."""
-    counts = docs.select(F.explode(_hashed_words(F.col("text"))).alias("word")).groupBy(_bucket(F.col("word")).alias("bucket"))
+    words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket"))
     classes = ["0"] * _BUCKETS
     for row in counts.count().collect():
         classes[row["bucket"]] = str(row["count"].bit_length())
@@ -40,8 +37,8 @@ def _rare_first(words: Column, classes: Column) -> Column:
     return F.sort_array(
         F.transform(
             F.array_distinct(words),
-            lambda w: F.call_function("shiftleft", F.get(classes, _bucket(w)), F.lit(58)).bitwiseOR(
-                F.shiftrightunsigned(w, 6)
+            lambda w: F.call_function("shiftleft", F.get(classes, _bucket(F.xxhash64(w))), F.lit(58)).bitwiseOR(
+                F.shiftrightunsigned(F.xxhash64(w), 6)
             ),
         )
     )
@@ -85,7 +82,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     lines = (
         docs.join(wanted, "doc")
         .select("doc", F.inline(taken))
-        .select(F.struct("doc", "line").alias("place"), F.array_distinct(_hashed_words(F.col("value"))).alias("words"))
+        .select(F.struct("doc", "line").alias("place"), F.array_distinct(words_of(F.col("value"))).alias("words"))
     )
     both = pairs.join(lines.select(F.col("place").alias("later"), F.col("words").alias("a")), "later").join(
         lines.select(F.col("place").alias("earlier"), F.col("words").alias("b")), "earlier"
@@ -112,12 +109,12 @@ def repeated_lines(
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    ordered = _rare_first(_hashed_words(F.col("value")), _frequency_classes(docs))
+    ordered = _rare_first(words_of(F.col("value")), _frequency_classes(docs))
     words = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
         F.struct("doc", "line").alias("place"), ordered.alias("words")
     )
     size = F.size("words")
-    folder = new_work_dir(spark, "line-prefixes")
+    folder, shared_folder = (new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-words"))
     words.where(size >= least_words).select(
         "place",
         F.xxhash64("words").alias("content"),
@@ -135,14 +132,15 @@ def repeated_lines(
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
     equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier")
     of_word = Window.partitionBy("word")
-    joined = (
+    (
         lines.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
         .select("place", F.posexplode("prefix").alias("at", "word"))
         .select("word", "at", "place", F.min("place").over(of_word).alias("first"), F.max("place").over(of_word).alias("last"))
         .where("first < last")
         .select("word", "at", "place", "first")
-        .checkpoint()
+        .write.parquet(shared_folder)
     )
+    joined = spark.read.parquet(shared_folder)
     traits = lines.select("place", "n", "parity")
     near = (
         joined.where("place != first")
