@@ -1,9 +1,10 @@
 """Remove lines that repeat an earlier line, word for word or nearly so.
 
-An exact set-similarity join over the distinct words of lines. With words ordered from rare
-to frequent, two similar lines share one of their first few words, so only those are joined.
-Lines of too different length, words at places that leave too little to share, and lines
-whose parity bits differ too much are passed over; the rest is confirmed on the whole sets.
+An exact set-similarity join over the tokens of lines, which are pairs of neighbouring words.
+With tokens ordered from rare to frequent, two similar lines share one of their first few, so
+only those are joined. Lines of too different length, tokens at places that leave too little
+to share, and lines whose parity bits differ too much are passed over; the rest is confirmed
+on the whole sets.
 """
 
 from __future__ import annotations
@@ -14,50 +15,55 @@ from pyspark.sql import functions as F
 from shelfstat.llm.expressions import let, words_of
 from shelfstat.workspace import checkpoint_root, new_work_dir
 
-# Words are counted in this many buckets, so the table of frequencies is of fixed size.
+# Tokens are counted in this many buckets, so the table of frequencies is of fixed size.
 _BUCKETS = 1 << 18
 
 
-def _bucket(word: Column) -> Column:
-    return word.bitwiseAND(_BUCKETS - 1).cast("int")
+def _tokens(line: Column) -> Column:
+    """Hashes of the neighbouring word pairs of a line; a single word has none."""
+    pairs = lambda words: F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+    return let(words_of(line), lambda words: F.slice(pairs(words), F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+
+
+def _bucket(token: Column) -> Column:
+    return token.bitwiseAND(_BUCKETS - 1).cast("int")
 
 
 def _frequency_classes(docs: DataFrame) -> Column:
-    """For every bucket of words, the binary logarithm of how often its words occur."""
-    words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket"))
+    """For every bucket of tokens, the binary logarithm of how often its tokens occur."""
+    tokens = docs.select(F.explode(_tokens(F.col("text"))).alias("token"))
     classes = ["0"] * _BUCKETS
-    for row in counts.count().collect():
+    for row in tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().collect():
         classes[row["bucket"]] = str(row["count"].bit_length())
     return F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
 
 
-def _rare_first(words: Column, classes: Column) -> Column:
-    """Distinct words, the rare ones first: the class leads, 58 bits of the word's hash follow."""
+def _rare_first(tokens: Column, classes: Column) -> Column:
+    """Distinct tokens, the rare ones first: the class leads, 58 bits of the hash follow."""
     return F.sort_array(
         F.transform(
-            F.array_distinct(words),
-            lambda w: F.call_function("shiftleft", F.get(classes, _bucket(F.xxhash64(w))), F.lit(58)).bitwiseOR(
-                F.shiftrightunsigned(F.xxhash64(w), 6)
+            F.array_distinct(tokens),
+            lambda t: F.call_function("shiftleft", F.get(classes, _bucket(t)), F.lit(58)).bitwiseOR(
+                F.shiftrightunsigned(t, 6)
             ),
         )
     )
 
 
-def _parity(words: Column) -> Column:
-    """64 bits, each telling if an odd number of words hash to it."""
+def _parity(tokens: Column) -> Column:
+    """64 bits, each telling if an odd number of tokens hash to it."""
     one = F.lit(1).cast("bigint")
     return F.aggregate(
-        words,
+        tokens,
         F.lit(0).cast("bigint"),
-        lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))),
+        lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))),
     )
 
 
 def _may_match(a: str, b: str, similarity: int) -> Column:
     """Whether the lengths and parity bits of two lines leave room for the similarity.
 
-    Similar lines differ in few words, and parity bits differ in no more places than words do.
+    Similar lines differ in few tokens, and parity bits differ in no more places than tokens do.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     differ = F.greatest(F.abs(n - m), F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))))
@@ -65,27 +71,28 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
 
 
 def _may_share(a: str, b: str, similarity: int) -> Column:
-    """Whether the places of a common word leave room for enough others before and behind it."""
+    """Whether the places of a common token leave room for enough others before and behind it."""
     n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
     return (100 + similarity) * (F.least(i, j) + F.least(n - i, m - j)) >= similarity * (n + m)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of places ``later`` and ``earlier`` whose lines are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    places = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
-    wanted = places.groupBy("doc").agg(F.collect_list("line").alias("wanted"))
+def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The tokens of the lines at the given ``place``s; every text is read and split once."""
+    wanted = places.select("place.*").groupBy("doc").agg(F.collect_set("line").alias("wanted"))
     taken = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get(lines, i).alias("value"))),
     )
-    lines = (
-        docs.join(wanted, "doc")
-        .select("doc", F.inline(taken))
-        .select(F.struct("doc", "line").alias("place"), F.array_distinct(words_of(F.col("value"))).alias("words"))
-    )
-    both = pairs.join(lines.select(F.col("place").alias("later"), F.col("words").alias("a")), "later").join(
-        lines.select(F.col("place").alias("earlier"), F.col("words").alias("b")), "earlier"
+    lines = docs.join(wanted, "doc").select("doc", F.inline(taken))
+    return lines.select(F.struct("doc", "line").alias("place"), F.array_distinct(_tokens(F.col("value"))).alias("tokens"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of places ``later`` and ``earlier`` whose lines are similar enough."""
+    both = (
+        pairs.distinct()
+        .join(sets.select(F.col("place").alias("later"), F.col("tokens").alias("a")), "later")
+        .join(sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("b")), "earlier")
     )
     common = F.size(F.array_intersect("a", "b"))
     counted = both.select("later", "earlier", common.alias("common"), (F.size("a") + F.size("b")).alias("sizes"))
@@ -95,88 +102,98 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: int = 80, least_words: int = 5, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: int = 80, least_tokens: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Every line that resembles an earlier one: structs ``later`` and ``earlier`` of ``doc`` and ``line``.
 
-    Lines resemble each other if the Jaccard similarity of their distinct words is at least
-    ``similarity`` percent. Earlier means in a document with a smaller key, or further up in
-    the same one; lines count from 0. Lines with fewer than ``least_words`` distinct words are
-    left alone, as headings and list items repeat for good reason. NULL and empty texts have
-    no such line. Each repeated line comes once, with one of the lines it resembles. Keys are
-    unique and not NULL; other columns are not read.
+    Lines resemble each other if the Jaccard similarity of their distinct word pairs is at
+    least ``similarity`` percent. Earlier means in a document with a smaller key, or further up
+    in the same one; lines count from 0. Lines with fewer than ``least_tokens`` distinct pairs
+    are left alone, as headings and list items repeat for good reason. NULL and empty texts
+    have no such line. Each repeated line comes once, with one of the lines it resembles. Keys
+    are unique and not NULL; other columns are not read.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    ordered = _rare_first(words_of(F.col("value")), _frequency_classes(docs))
-    words = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
-        F.struct("doc", "line").alias("place"), ordered.alias("words")
+    ordered = _rare_first(_tokens(F.col("value")), _frequency_classes(docs))
+    tokens = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
+        F.struct("doc", "line").alias("place"), ordered.alias("tokens")
     )
-    size = F.size("words")
-    folder, shared_folder = (new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-words"))
-    words.where(size >= least_words).select(
+    size = F.size("tokens")
+    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens", "line-tokens")]
+    tokens.where(size >= least_tokens).select(
         "place",
-        F.xxhash64("words").alias("content"),
+        F.xxhash64("tokens").alias("content"),
         size.alias("n"),
-        _parity(F.col("words")).alias("parity"),
-        # A similar line shares a word with the first of these, or its own, however they differ.
+        _parity(F.col("tokens")).alias("parity"),
+        # Similar lines have one of these in common, wherever they differ.
         F.transform(
-            F.slice("words", F.lit(1), size - F.ceil(size * similarity / F.lit(100)).cast("int") + 1),
-            lambda w: w.bitwiseAND(0x7FFFFFFF).cast("int"),
+            F.slice("tokens", F.lit(1), size - F.ceil(size * similarity / F.lit(100)).cast("int") + 1),
+            lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int"),
         ).alias("prefix"),
-    ).write.parquet(folder)
-    lines = spark.read.parquet(folder)
+    ).write.parquet(folders[0])
+    lines = spark.read.parquet(folders[0])
 
     # Equal lines are one from here on, at their first place.
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
     equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier")
-    of_word = Window.partitionBy("word")
+    of_token = Window.partitionBy("token")
     (
         lines.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
-        .select("place", F.posexplode("prefix").alias("at", "word"))
-        .select("word", "at", "place", F.min("place").over(of_word).alias("first"), F.max("place").over(of_word).alias("last"))
+        .select("place", F.posexplode("prefix").alias("at", "token"))
+        .select("*", F.min("place").over(of_token).alias("first"), F.max("place").over(of_token).alias("last"))
         .where("first < last")
-        .select("word", "at", "place", "first")
-        .write.parquet(shared_folder)
+        .drop("last")
+        .write.parquet(folders[1])
     )
-    joined = spark.read.parquet(shared_folder)
     traits = lines.select("place", "n", "parity")
+    joined = spark.read.parquet(folders[1]).join(traits, "place")
+    _token_sets(docs, joined.select("place").distinct()).write.parquet(folders[2])
+    sets = spark.read.parquet(folders[2])
+
     near = (
         joined.where("place != first")
-        .select("place", "first")
-        .distinct()
-        .join(traits.alias("a"), "place")
-        .join(traits.select(F.col("place").alias("first"), "n", "parity").alias("b"), "first")
+        .dropDuplicates(["place", "first"])
+        .alias("a")
+        .join(traits.alias("b"), F.col("a.first") == F.col("b.place"))
         .where(_may_match("a", "b", similarity))
-        .select(F.col("place").alias("later"), F.col("first").alias("earlier"))
+        .select(F.col("a.place").alias("later"), F.col("a.first").alias("earlier"))
     )
-    found = _confirmed(near, docs, similarity).checkpoint()
+    found = _confirmed(near, sets, similarity).checkpoint()
 
-    # What resembles the first line of a word is settled; the rest meets all earlier lines.
-    everyone = joined.select("word", "at", "place").join(traits, "place")
+    # What resembles the first line of a token is settled; the rest meets all earlier lines.
     settled = found.select(F.col("later").alias("place")).distinct()
-    rest = everyone.join(settled, "place", "left_anti")
     near = (
-        rest.alias("a")
+        joined.join(settled, "place", "left_anti")
+        .alias("a")
         .join(
-            everyone.alias("b"),
-            (F.col("a.word") == F.col("b.word"))
+            joined.alias("b"),
+            (F.col("a.token") == F.col("b.token"))
             & (F.col("b.place") < F.col("a.place"))
             & _may_share("a", "b", similarity)
             & _may_match("a", "b", similarity),
         )
         .select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
     )
-    found = found.union(_confirmed(near, docs, similarity)).union(equal)
+    found = found.union(_confirmed(near, sets, similarity)).union(equal)
     return found.groupBy("later").agg(F.min("earlier").alias("earlier"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, similarity: int = 80, least_words: int = 5, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: int = 80,
+    least_tokens: int = 4,
+    least_left: int = 20,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """``docs`` with repeated lines taken out of their texts; rows and columns stay as they are."""
-    repeated = repeated_lines(docs, similarity, least_words, key, text)
+    """``docs`` with repeated lines taken out of their texts; columns stay as they are.
+
+    A document that keeps less than ``least_left`` percent of its words was a copy: it goes as
+    a whole instead of leaving its headings behind.
+    """
+    repeated = repeated_lines(docs, similarity, least_tokens, key, text)
     gone = repeated.groupBy(F.col("later.doc").alias("doc")).agg(F.collect_set("later.line").alias("gone"))
     rows = docs.select(F.col(key).alias("doc"), F.struct("*").alias("row")).join(gone, "doc", "left")
     whole = F.col("row")[text]
@@ -186,8 +203,11 @@ def drop_repeated_lines(
             F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)
         ),
     )
-    changed = F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(kept, "\n"))
-    return rows.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    cut = rows.select("row", "gone", F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(kept, "\n")).alias("left"))
+    enough = 100 * F.size(words_of(F.col("left"))) >= least_left * F.size(words_of(whole))
+    return cut.where(F.col("gone").isNull() | enough).select(
+        *[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    )
 
 
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -255,6 +255,21 @@ def link_similar(
     )
 
 
+def keep_one_of_similar(
+    docs: DataFrame, width: int = 5, similarity: int = 80, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of every group of similar documents, the one with the smallest key; columns stay.
+
+    Of rows that repeat a key one stays. Rows with a NULL key belong to no group and all stay.
+    """
+    grouped = link_similar(docs, width, similarity, key, text)
+    gone = grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("gone"))
+    known = docs.where(docs[key].isNotNull())
+    return known.join(gone, known[key] == gone["gone"], "left_anti").dropDuplicates([key]).union(
+        docs.where(docs[key].isNull())
+    )
+
+
 def document_similarity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     return link_similar(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=4, similarity=85)

@@ -171,6 +171,17 @@ def mix_sources(
     )
 
 
+def keep_mixed(docs: DataFrame, key: str = "doc_id", **mix: object) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``copies``: how often to read each.
+
+    A column of that name is replaced. Rows that repeat a key are read equally often.
+    """
+    taken = mix_sources(docs, key=key, **mix).where("copies > 0").groupBy(key).agg(F.max("copies").alias("times"))
+    taken = taken.select(F.col(key).alias("taken"), "times")
+    columns = [docs[c] for c in docs.columns if c != "copies"]
+    return docs.join(taken, docs[key].eqNullSafe(taken["taken"])).select(*columns, taken["times"].alias("copies"))
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix over all documents, with the words it takes from each."""
     mixed = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -7,14 +7,15 @@ from shelfstat.llm.line_dedup import document_repeated_lines, drop_repeated_line
 from tests.conftest import sf_dir
 
 
-def expected_repeats(texts, similarity=80, least_words=5):
+def expected_repeats(texts, similarity=80, least_tokens=4):
     """Places of lines that resemble an earlier one, with all lines each resembles."""
     lines, holders = [], {}
     found = {}
     for doc in sorted(texts):
         for number, line in enumerate((texts[doc] or "").split("\n")):
-            words = frozenset(re.findall(r"[^\x20\x09-\x0D]+", line))
-            if len(words) < least_words:
+            words = re.findall(r"[^\x20\x09-\x0D]+", line)
+            words = frozenset(zip(words, words[1:]))
+            if len(words) < least_tokens:
                 continue
             common = {}
             for word in words:
@@ -70,14 +71,15 @@ def test_table_equals_comparing_all_pairs(spark):
 def test_texts_lose_their_repeated_lines_only(spark):
     rows = [
         (1, "a b c d e f\nshort\na b c d e f\n", "x", 1),
-        (2, "short\nf e d c b a\n\nq r s t u v", None, 2),
+        (2, "short\na b c d e f\t\n\nq r s t u v", None, 2),
         (3, None, "x", None),
         (4, "", "x", 4),
         (5, "w " * 100_000 + "\nq r s t u v", "x", 5),
+        (6, "a b c d e f\nq r s t u v\nend", "x", 6),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, place string, `line` int")
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     texts = {1: "a b c d e f\nshort\n", 2: "short\n\nq r s t u v", 3: None, 4: "", 5: "w " * 100_000}
-    assert sorted(map(tuple, kept.collect())) == [(r[0], texts[r[0]], *r[2:]) for r in rows]
+    assert sorted(map(tuple, kept.collect())) == [(r[0], texts[r[0]], *r[2:]) for r in rows[:5]]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
