@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstat.llm.expressions import let, words_of
+from shelfstat.llm.storage import brief_shuffles
 from shelfstat.workspace import checkpoint_root, new_work_dir
 
 # Tokens are counted in this many buckets, so the table of frequencies is of fixed size.
@@ -113,15 +114,19 @@ def repeated_lines(
     have no such line. Each repeated line comes once, with one of the lines it resembles. Keys
     are unique and not NULL; other columns are not read.
     """
+    checkpoint_root(docs.sparkSession)
+    with brief_shuffles(docs.sparkSession):
+        return _repeated_lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), similarity, least_tokens)
+
+
+def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> DataFrame:
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     ordered = _rare_first(_tokens(F.col("value")), _frequency_classes(docs))
     tokens = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
         F.struct("doc", "line").alias("place"), ordered.alias("tokens")
     )
     size = F.size("tokens")
-    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens", "line-tokens")]
+    prefix_folder, shared_folder = (new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens"))
     tokens.where(size >= least_tokens).select(
         "place",
         F.xxhash64("tokens").alias("content"),
@@ -132,8 +137,8 @@ def repeated_lines(
             F.slice("tokens", F.lit(1), size - F.ceil(size * similarity / F.lit(100)).cast("int") + 1),
             lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int"),
         ).alias("prefix"),
-    ).write.parquet(folders[0])
-    lines = spark.read.parquet(folders[0])
+    ).write.parquet(prefix_folder)
+    lines = spark.read.parquet(prefix_folder)
 
     # Equal lines are one from here on, at their first place.
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
@@ -145,39 +150,47 @@ def repeated_lines(
         .select("*", F.min("place").over(of_token).alias("first"), F.max("place").over(of_token).alias("last"))
         .where("first < last")
         .drop("last")
-        .write.parquet(folders[1])
+        .write.parquet(shared_folder)
     )
+    shared = spark.read.parquet(shared_folder)
     traits = lines.select("place", "n", "parity")
-    joined = spark.read.parquet(folders[1]).join(traits, "place")
-    _token_sets(docs, joined.select("place").distinct()).write.parquet(folders[2])
-    sets = spark.read.parquet(folders[2])
-
-    near = (
-        joined.where("place != first")
-        .dropDuplicates(["place", "first"])
-        .alias("a")
-        .join(traits.alias("b"), F.col("a.first") == F.col("b.place"))
-        .where(_may_match("a", "b", similarity))
-        .select(F.col("a.place").alias("later"), F.col("a.first").alias("earlier"))
-    )
-    found = _confirmed(near, sets, similarity).checkpoint()
 
-    # What resembles the first line of a token is settled; the rest meets all earlier lines.
-    settled = found.select(F.col("later").alias("place")).distinct()
-    near = (
-        joined.join(settled, "place", "left_anti")
-        .alias("a")
-        .join(
-            joined.alias("b"),
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.distinct().checkpoint()
+        folder = new_work_dir(spark, "line-tokens")
+        places = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier"))
+        _token_sets(docs, places.distinct()).write.parquet(folder)
+        return _confirmed(pairs, spark.read.parquet(folder), similarity).checkpoint()
+
+    def with_all_earlier(rows: DataFrame) -> DataFrame:
+        everyone = shared.drop("first").join(traits, "place")
+        meets = (
             (F.col("a.token") == F.col("b.token"))
             & (F.col("b.place") < F.col("a.place"))
             & _may_share("a", "b", similarity)
-            & _may_match("a", "b", similarity),
+            & _may_match("a", "b", similarity)
         )
-        .select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
+        met = rows.drop("first").join(traits, "place").alias("a").join(everyone.alias("b"), meets)
+        return met.select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
+
+    # Most repeats resemble the first line that has a token. Only lines for which that can be
+    # ruled out, and later those for which it proves wrong, meet all earlier lines.
+    with_first = (
+        shared.where("place != first")
+        .select("place", "first")
+        .distinct()
+        .join(traits.alias("a"), "place")
+        .join(traits.select(F.col("place").alias("first"), "n", "parity").alias("b"), "first")
+        .where(_may_match("a", "b", similarity))
+        .select(F.col("place").alias("later"), F.col("first").alias("earlier"))
+        .checkpoint()
     )
-    found = found.union(_confirmed(near, sets, similarity)).union(equal)
-    return found.groupBy("later").agg(F.min("earlier").alias("earlier"))
+    likely = with_first.select(F.col("later").alias("place")).distinct()
+    found = confirmed(with_first.union(with_all_earlier(shared.join(likely, "place", "left_anti"))))
+    settled = found.select(F.col("later").alias("place")).distinct()
+    unsettled = likely.join(settled, "place", "left_anti")
+    found = found.union(confirmed(with_all_earlier(shared.join(unsettled, "place", "left_semi")))).union(equal)
+    return found.groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
 
 
 def drop_repeated_lines(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstat.llm.components import connected_components
+from shelfstat.llm.storage import brief_shuffles
 from shelfstat.llm.text_hashing import mix, shingle_sets
 from shelfstat.workspace import checkpoint_root, new_work_dir
 
@@ -192,10 +193,14 @@ def link_similar(
     one document, judged by the text with the largest set. Keys are whole numbers; rows with
     a NULL key are left out, and other columns are not read.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     read = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
+    with brief_shuffles(docs.sparkSession):
+        return _grouped(read, width, similarity).withColumnRenamed("doc", key)
 
+
+def _grouped(read: DataFrame, width: int, similarity: int) -> DataFrame:
+    spark = read.sparkSession
     digests = (
         _set_digests(read, width)
         .groupBy("doc")
@@ -245,13 +250,13 @@ def link_similar(
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
     links = links.union(_confirmed(near, sets, similarity))
-    components = connected_components(links)
+    components = connected_components(links).checkpoint()
 
     return (
         digests.select("doc", "n_shingles")
         .join(nodes, "doc", "left")
         .join(components, "node", "left")
-        .select(F.col("doc").alias(key), "n_shingles", F.coalesce("component", "node", "doc").alias("component_id"))
+        .select("doc", "n_shingles", F.coalesce("component", "node", "doc").alias("component_id"))
     )
 
 

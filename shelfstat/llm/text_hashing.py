@@ -21,8 +21,8 @@ _LOWERED_VALUES = _BYTE_VALUES[_LOWER]
 _IS_GAP = np.zeros(256, bool)
 _IS_GAP[[0x20, *range(0x09, 0x0E)]] = True
 
-# Bytes of text hashed at a time; the arrays for it take some forty times as much memory.
-SLICE_BYTES = 4 << 20
+# Bytes of text hashed at a time; the arrays for it take some eighty times as much memory.
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
