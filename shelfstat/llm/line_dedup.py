@@ -52,13 +52,18 @@ def _rare_first(tokens: Column, classes: Column) -> Column:
 
 
 def _parity(tokens: Column) -> Column:
-    """64 bits, each telling if an odd number of tokens hash to it."""
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(
-        tokens,
-        F.lit(0).cast("bigint"),
-        lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))),
-    )
+    """256 bits in a struct of four numbers, each bit telling if an odd number of tokens hash to it."""
+    words = [f"bits{i}" for i in range(4)]
+    number = lambda i: F.lit(i).cast("bigint")
+
+    def flip(bits: Column, token: Column) -> Column:
+        bit = F.call_function("shiftleft", number(1), token.bitwiseAND(63).cast("int"))
+        word = token.bitwiseAND(192)
+        return F.struct(
+            *[F.when(word == 64 * i, bits[w].bitwiseXOR(bit)).otherwise(bits[w]).alias(w) for i, w in enumerate(words)]
+        )
+
+    return F.aggregate(tokens, F.struct(*[number(0).alias(w) for w in words]), flip)
 
 
 def _may_match(a: str, b: str, similarity: int) -> Column:
@@ -67,7 +72,8 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
     Similar lines differ in few tokens, and parity bits differ in no more places than tokens do.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = F.greatest(F.abs(n - m), F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))))
+    bits = [F.bit_count(F.col(f"{a}.parity.bits{i}").bitwiseXOR(F.col(f"{b}.parity.bits{i}"))) for i in range(4)]
+    differ = F.greatest(F.abs(n - m), sum(bits[1:], bits[0]))
     return (100 + similarity) * differ <= (100 - similarity) * (n + m)
 
 

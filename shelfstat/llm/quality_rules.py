@@ -145,7 +145,10 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs``, columns unchanged, whose texts break no rule."""
-    return score_quality(docs, rules, text).where(F.size("broken_rules") == 0).select("row.*")
+    # A filter would be moved below the measures and compute them several times over; rows that
+    # come out of an array, which is empty for rejected ones, leave the measures in place.
+    passed = F.when(F.size("broken_rules") == 0, F.array("row"))
+    return score_quality(docs, rules, text).select(F.inline(passed))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
