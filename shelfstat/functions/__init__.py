@@ -12,8 +12,6 @@ from shelfstat.functions.calendar import (
 from shelfstat.functions.text import (
     decimal_from_text,
     double_from_text,
-    is_signed_decimal,
-    is_signed_integer,
     normalise_store_type,
     strip_one_trailing_cr,
     trim_space,
@@ -29,8 +27,6 @@ __all__ = [
     "double_from_text",
     "exact_double",
     "exact_mean",
-    "is_signed_decimal",
-    "is_signed_integer",
     "normalise_store_type",
     "received_on_or_after_day",
     "row_total",

@@ -13,12 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
+# These end in \z: in Java, $ also matches before a final line break.
 # An optionally signed whole number, e.g. "12", "-3", "+7".
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number without exponent, e.g. "1", "-2.5", "3.", ".75".
-SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number with an optional exponent, e.g. "202.6452", "1.5e3".
-SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,17 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
-def is_signed_integer(c: Column | str) -> Column:
-    """True when the text is an optionally signed integer, as it stands."""
-    return _col(c).rlike(SIGNED_INTEGER)
-
-
-def is_signed_decimal(c: Column | str) -> Column:
-    """True when the text is an optionally signed decimal number, as it stands."""
-    return _col(c).rlike(SIGNED_DECIMAL)
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def decimal_from_text(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
@@ -64,4 +55,4 @@ def normalise_store_type(c: Column | str) -> Column:
 
 def strip_one_trailing_cr(c: Column | str) -> Column:
     """Drop one trailing carriage return, so CRLF files read like LF files."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")

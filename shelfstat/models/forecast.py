@@ -5,14 +5,14 @@ Method (level x seasonal index, with a holiday correction):
 * seasonal index: for each department and week of the year, the mean over all
   stores and years of a week's sales divided by its series' mean; pooling over
   stores keeps the index stable where a single series is noisy;
-* level: the series' recent weeks (``recent_weeks`` up to its store's last
-  sale) divided by their seasonal index, averaged;
+* level: the series' own latest weeks (up to ``recent_weeks``) divided by their
+  seasonal index, averaged, so a series that stopped selling is forecast too;
 * holiday: when a target week's holiday flag (from the store features)
   disagrees with how that week of the year was usually flagged in history, the
   department's holiday uplift (mean holiday week over mean other week) is
   applied or removed;
 * forecast = level x index of the target week x holiday correction; series or
-  weeks without an index use 1, series without recent sales are not forecast.
+  weeks without an index use 1.
 
 Target weeks are the store's feature weeks after its last sale. Everything is
 joins and aggregations on store, department and week keys; the index has at
@@ -21,7 +21,7 @@ most 99 x 53 rows, and no series is gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.functions.arithmetic import exact_mean, safe_ratio
@@ -59,9 +59,10 @@ def forecast_sales(
     season = F.coalesce(F.when(F.col("season") > 0, F.col("season")), F.lit(1.0))
 
     last = hist.groupBy("store").agg(F.max("date").alias("last_date"))
+    newest = F.row_number().over(Window.partitionBy("store", "dept").orderBy(F.desc("date")))
     level = (
-        hist.join(last, "store")
-        .filter(F.col("date") > F.date_sub("last_date", 7 * recent_weeks))
+        hist.withColumn("age", newest)
+        .filter(F.col("age") <= recent_weeks)
         .join(index, ["dept", "week"], "left")
         .groupBy("store", "dept")
         .agg(F.avg(F.col("y") / season).alias("level"))

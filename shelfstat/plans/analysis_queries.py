@@ -17,14 +17,14 @@ from shelfstat.operators.ranking import rank_within_groups
 from shelfstat.operators.relational import TOTAL, join_stores, to_double
 from shelfstat.operators.series import (
     last_known_value,
-    previous_period_value,
     rolling_sum_by_days,
     running_sum,
 )
 from shelfstat.operators.versions import latest_sales_version
 from shelfstat.plans import reports as r
 from shelfstat.plans.typed_sql import LATEST_SALES_SQL, TYPED_FEATURES_SQL, TYPED_STORES_SQL
-from shelfstat.sources.readers import MARKDOWN_COLUMNS, read_features, read_sales, read_stores
+from shelfstat.sources.readers import MARKDOWN_COLUMNS, read_features, read_sales, read_stores, typed_sales
+from shelfstat.tables import SALES, read_table
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +93,10 @@ def year_over_year_store_sales(spark: SparkSession, root: str) -> DataFrame:
     yearly = _current(spark, root).groupBy("store", date_year("date").alias("year")).agg(
         F.sum("weekly_sales").alias(TOTAL)
     )
-    joined = previous_period_value(yearly, ["store"], "year", TOTAL, lambda y: y + 1, "prev_year_total")
+    # One row per store and year, so the window is small; a missing year is not bridged.
+    of_store = Window.partitionBy("store").orderBy("year")
+    follows = F.lag("year").over(of_store) == F.col("year") - 1
+    joined = yearly.withColumn("prev_year_total", F.when(follows, F.lag(TOTAL).over(of_store)))
     return joined.select(
         "store",
         "year",
@@ -322,15 +325,15 @@ def approx_heavy_departments(spark: SparkSession, root: str, share: float = 0.05
 def sampled_sales_by_type(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240628
 ) -> DataFrame:
-    """Total sales per store type estimated from a Bernoulli sample of the sales rows.
+    """Total sales per store type estimated from a random sample of the sales rows.
 
-    Rows are sampled before the join, so only the sample moves through it.
+    A hash of file name, row number and seed picks the rows, so the sample is the same
+    however the files are split among tasks. Only the sample moves through the join.
     """
-    sample = read_sales(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
-    joined = join_stores(sample, read_stores(spark, root), ["type"])
-    return joined.groupBy("type").agg(
-        (F.sum("weekly_sales").cast("double") / F.lit(fraction)).alias("estimated_total")
-    )
+    chosen = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1_000_000))
+    sample = typed_sales(read_table(spark, root, SALES).where(chosen < F.lit(round(fraction * 1_000_000))))
+    totals = r.store_type_totals(sample, read_stores(spark, root))
+    return totals.select("type", (F.col(TOTAL).cast("double") / F.lit(fraction)).alias("estimated_total"))
 
 
 def approx_store_total_deciles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:

@@ -25,19 +25,20 @@ from shelfstat.sources.readers import (
     read_sales_lines,
     read_stores,
 )
+from shelfstat.workspace import new_work_dir, stored
 
 
-def load_store_master(spark: SparkSession, root: str) -> DataFrame:
-    """The store list as a typed, normalised dimension, one row per listing."""
-    return read_stores(spark, root)
+def load_store_master(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the store list as a typed, normalised table, one row per listing, and return it."""
+    return stored(read_stores(spark, root), "stores", table)
 
 
 LOAD_STORE_MASTER_SQL = TYPED_STORES_SQL
 
 
-def load_store_features(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly store features with missing-value tokens and junk as NULL."""
-    return read_features(spark, root)
+def load_store_features(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write weekly store features, missing-value tokens and junk as NULL, and return them."""
+    return stored(read_features(spark, root), "features", table)
 
 
 LOAD_STORE_FEATURES_SQL = TYPED_FEATURES_SQL
@@ -109,9 +110,9 @@ FROM weekly_dept_sales
 """
 
 
-def latest_sales_version(spark: SparkSession, root: str) -> DataFrame:
-    """The current value of each store, department and week: the latest arrival wins."""
-    return latest_rows(read_sales(spark, root))
+def latest_sales_version(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the current value of each store, department and week, the latest arrival, and return it."""
+    return stored(latest_rows(read_sales(spark, root)), "current-sales", table)
 
 
 LATEST_SALES_VERSION_SQL = LATEST_SALES_SQL
@@ -140,9 +141,12 @@ WHERE regexp_replace(value, '\\r$', '') <> 'Store,Dept,Date,Weekly_Sales,IsHolid
 """
 
 
-def ingest_sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed weekly sales rows from the well-formed raw delivery lines."""
-    return lines.ingest_sales_lines(read_sales_lines(spark, root))
+def ingest_sales_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write raw delivery lines to the tables ``sales`` (typed) and ``quarantine`` (malformed); return the sales."""
+    folder = folder or new_work_dir(spark, "ingested-lines")
+    raw = read_sales_lines(spark, root)
+    stored(lines.quarantine_sales_lines(raw), "quarantine", f"{folder}/quarantine")
+    return stored(lines.ingest_sales_lines(raw), "sales", f"{folder}/sales")
 
 
 _PARSED_LINES_SQL = r"""

@@ -10,12 +10,12 @@ as ``_manifest`` once every output is complete.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.operators.relational import TOTAL, sort_by_keys, to_double
+from shelfstat.operators.relational import TOTAL, sort_by_keys, to_double, total_by
 from shelfstat.plans import reports as r
 from shelfstat.sinks.writers import cached, sink_csv, sink_orc, sink_parquet, sink_partitioned
 from shelfstat.sources.readers import read_features, read_sales, read_stores
@@ -48,6 +48,7 @@ class ReportJob:
     order: list[str]
     partition_by: list[str]
     follow_ups: dict[str, Callable[[SparkSession, DataFrame], DataFrame]] = field(default_factory=dict)
+    by_department: bool = False
 
 
 def _totals(follow_up: Callable[[DataFrame], DataFrame], measures=(TOTAL,)):
@@ -141,6 +142,7 @@ REPORT_JOBS: list[ReportJob] = [
         ["dept"],
         ["dept"],
         {"departments_by_sales": _totals(r.departments_by_sales)},
+        by_department=True,
     ),
 ]
 
@@ -166,14 +168,14 @@ def publish_report(
     out = out_root.rstrip("/")
     parts = partition_by or job.partition_by
     written: list[tuple[str, str, int]] = []
-    with cached(job.build(sources)) as totals:
-        published = sort_by_keys(to_double(totals, job.measures), job.order)
+    with cached(sort_by_keys(job.build(sources), job.order)) as totals:
+        published = to_double(totals, job.measures)
         rows = totals.count()
         sink_csv(published, f"{out}/{job.name}/csv")
         sink_parquet(published, f"{out}/{job.name}/parquet")
         sink_orc(published, f"{out}/{job.name}/orc")
         sink_partitioned(
-            to_double(totals, job.measures).select(*published.columns),
+            published,
             f"{out}/{job.name}/partitioned",
             parts,
             files=spark.sparkContext.defaultParallelism,
@@ -189,9 +191,76 @@ def publish_report(
 def run_report_job(spark: SparkSession, name: str, root: str, out_root: str) -> DataFrame:
     """Run one report job from the sources under ``root``; return its manifest rows."""
     records = publish_report(spark, JOBS_BY_NAME[name], Sources.read(spark, root), out_root)
+    if name in THRESHOLD_FOLLOW_UPS:
+        for follow_up, result in threshold_follow_ups(spark, name, out_root).items():
+            with cached(result):
+                sink_csv(result, f"{out_root.rstrip('/')}/{follow_up}/csv")
+                records.append((follow_up, "csv", result.count()))
     return spark.createDataFrame(records, MANIFEST_COLUMNS)
 
 
+def _published_job(spark: SparkSession, name: str, root: str, out_root: str | None) -> DataFrame:
+    """Run a report job, by default into a fresh work folder; return the published copy in report order."""
+    out_root = out_root or new_work_dir(spark, name)
+    run_report_job(spark, name, root, out_root)
+    return sort_by_keys(spark.read.parquet(f"{out_root.rstrip('/')}/{name}/parquet"), JOBS_BY_NAME[name].order)
+
+
+def store_holiday_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish each store's total sales in holiday and other weeks, with the groups above ten million."""
+    return _published_job(spark, "store_holiday_job", root, out_root)
+
+
+def temperature_year_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish total sales at each exact temperature per year, with the groups above one million."""
+    return _published_job(spark, "temperature_year_job", root, out_root)
+
+
+def store_size_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish total sales per store size."""
+    return _published_job(spark, "store_size_job", root, out_root)
+
+
+def type_month_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish total sales per store type and calendar month."""
+    return _published_job(spark, "type_month_job", root, out_root)
+
+
+def markdown_year_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the five markdown totals per store and year."""
+    return _published_job(spark, "markdown_year_job", root, out_root)
+
+
+def complete_markdown_year_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the five markdown totals per store and year over complete feature rows."""
+    return _published_job(spark, "complete_markdown_year_job", root, out_root)
+
+
+def store_type_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish total sales per store type."""
+    return _published_job(spark, "store_type_job", root, out_root)
+
+
+def fuel_price_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the mean weekly fuel price per year."""
+    return _published_job(spark, "fuel_price_job", root, out_root)
+
+
+def weekly_date_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish chain-wide total sales per week."""
+    return _published_job(spark, "weekly_date_job", root, out_root)
+
+
+def cpi_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish total sales at each exact consumer price index value."""
+    return _published_job(spark, "cpi_job", root, out_root)
+
+
+def department_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish total sales per department."""
+    return _published_job(spark, "department_job", root, out_root)
+
+
 def publish_all_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Build and publish every report and follow-up; return the manifest of outputs.
 
@@ -205,8 +274,11 @@ def publish_all_reports(spark: SparkSession, root: str, out_root: str | None = N
     sink_parquet(spark.createDataFrame([], MANIFEST_COLUMNS).coalesce(1), f"{out_root.rstrip('/')}/_manifest")
     sources = Sources.read(spark, root)
     records: list[tuple[str, str, int]] = []
-    for job in REPORT_JOBS:
-        records += publish_report(spark, job, sources, out_root)
+    # Most reports need no departments, so they share one sum per store, week and holiday flag.
+    with cached(total_by(sources.sales, ["store", "date", "is_holiday"], "weekly_sales", "weekly_sales")) as weekly:
+        summed = replace(sources, sales=weekly)
+        for job in REPORT_JOBS:
+            records += publish_report(spark, job, sources if job.by_department else summed, out_root)
     manifest = spark.createDataFrame(records, MANIFEST_COLUMNS)
     sink_parquet(manifest.coalesce(1), f"{out_root.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{out_root.rstrip('/')}/_manifest").orderBy("report", "layout")

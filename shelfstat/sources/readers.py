@@ -18,6 +18,8 @@ Parquet scan read only the columns a query uses.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -119,14 +121,24 @@ def scan_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     Reading as text skips the schema-inference pass over the data and keeps
     missing-value tokens visible to the typed loaders, which decide what is a
     number. Header names match ignoring case and underscores, so ``IsHoliday``
-    and ``Fuel_Price`` supply ``is_holiday`` and ``fuel_price``.
+    and ``Fuel_Price`` supply ``is_holiday`` and ``fuel_price``. Every file is read by
+    its own header, so files of one folder may order their columns differently.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    by_key = {_header_key(c): c for c in raw.columns}
-    missing = [c for c in columns if _header_key(c) not in by_key]
-    if missing:
-        raise ValueError(f"CSV source {path} lacks columns {missing}")
-    return raw.select(*[F.col(f"`{by_key[_header_key(c)]}`").alias(c) for c in columns])
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    files = [row["path"] for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if not files:
+        raise ValueError(f"CSV source {path} holds no file")
+    parts = []
+    for header, same in by_header.items():
+        by_key = {_header_key(c): c for c in header}
+        missing = [c for c in columns if _header_key(c) not in by_key]
+        if missing:
+            raise ValueError(f"CSV source {same[0]} lacks columns {missing}")
+        parts.append(reader.csv(same).select(*[F.col(f"`{by_key[_header_key(c)]}`").alias(c) for c in columns]))
+    return reduce(DataFrame.union, parts)
 
 
 def _header_key(name: str) -> str:

@@ -116,20 +116,22 @@ def test_store_total_deciles(spark, sf):
         assert min(abs(k - d * s / 10) for k in ranks) <= max(1, 0.01 * s)
 
 
-def test_sampled_sales_close_for_large_types(spark):
+def test_sampled_sales_do_not_depend_on_splits_and_err_as_samples_do(spark):
     root = sf_dir("sf0.1")
     got = {r.type: r.estimated_total for r in aq.sampled_sales_by_type(spark, root).collect()}
-    again = {r.type: r.estimated_total for r in aq.sampled_sales_by_type(spark, root).collect()}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        again = {r.type: r.estimated_total for r in aq.sampled_sales_by_type(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert got == again
-    from shelfstat.plans.report_queries import STORE_TYPE_SQL
-
-    _, rows = duckdb_rows(root, STORE_TYPE_SQL)
-    exact = dict(rows)
-    _, counts = duckdb_rows(
+    _, rows = duckdb_rows(
         root,
-        r"""SELECT NULLIF(upper(regexp_replace(m.type, '^\s+|\s+$', '', 'g')), ''), COUNT(*)
+        r"""SELECT NULLIF(upper(regexp_replace(m.type, '^\s+|\s+$', '', 'g')), ''), SUM(weekly_sales)::DOUBLE,
+                   SUM(weekly_sales::DOUBLE * weekly_sales::DOUBLE)
             FROM weekly_dept_sales s JOIN store_master m ON s.store = m.store GROUP BY 1""",
     )
-    for t, n in counts:
-        if n >= 100_000:
-            assert abs(got[t] - exact[t]) <= 0.05 * abs(exact[t])
+    for t, total, squares in rows:
+        # The sampling error's standard deviation for a share of one percent; listings repeat rows.
+        assert abs(got.get(t, 0.0) - total) <= 6 * (2 * squares * 99) ** 0.5
