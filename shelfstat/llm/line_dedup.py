@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.expressions import let, words_of
 from shelfstat.llm.storage import brief_shuffles
-from shelfstat.workspace import checkpoint_root, new_work_dir
+from shelfstat.workspace import checkpoint_root, new_work_dir, remove_work_dir
 
 # Tokens are counted in this many buckets, so the table of frequencies is of fixed size.
 _BUCKETS = 1 << 18
@@ -132,7 +132,7 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
         F.struct("doc", "line").alias("place"), ordered.alias("tokens")
     )
     size = F.size("tokens")
-    prefix_folder, shared_folder = (new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens"))
+    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens")]
     tokens.where(size >= least_tokens).select(
         "place",
         F.xxhash64("tokens").alias("content"),
@@ -143,8 +143,8 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
             F.slice("tokens", F.lit(1), size - F.ceil(size * similarity / F.lit(100)).cast("int") + 1),
             lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int"),
         ).alias("prefix"),
-    ).write.parquet(prefix_folder)
-    lines = spark.read.parquet(prefix_folder)
+    ).write.parquet(folders[0])
+    lines = spark.read.parquet(folders[0])
 
     # Equal lines are one from here on, at their first place.
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
@@ -156,14 +156,15 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
         .select("*", F.min("place").over(of_token).alias("first"), F.max("place").over(of_token).alias("last"))
         .where("first < last")
         .drop("last")
-        .write.parquet(shared_folder)
+        .write.parquet(folders[1])
     )
-    shared = spark.read.parquet(shared_folder)
+    shared = spark.read.parquet(folders[1])
     traits = lines.select("place", "n", "parity")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().checkpoint()
         folder = new_work_dir(spark, "line-tokens")
+        folders.append(folder)
         places = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier"))
         _token_sets(docs, places.distinct()).write.parquet(folder)
         return _confirmed(pairs, spark.read.parquet(folder), similarity).checkpoint()
@@ -196,7 +197,10 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
     settled = found.select(F.col("later").alias("place")).distinct()
     unsettled = likely.join(settled, "place", "left_anti")
     found = found.union(confirmed(with_all_earlier(shared.join(unsettled, "place", "left_semi")))).union(equal)
-    return found.groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
+    result = found.groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
+    for folder in folders:
+        remove_work_dir(spark, folder)
+    return result
 
 
 def drop_repeated_lines(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfstat.llm.components import connected_components
 from shelfstat.llm.storage import brief_shuffles
 from shelfstat.llm.text_hashing import mix, shingle_sets
-from shelfstat.workspace import checkpoint_root, new_work_dir
+from shelfstat.workspace import checkpoint_root, new_work_dir, remove_work_dir
 
 # Small sets can have all common shingles in parts that also hold a difference. Dealing them
 # several times, each time anew, makes that negligible; larger sets need it once.
@@ -251,6 +251,7 @@ def _grouped(read: DataFrame, width: int, similarity: int) -> DataFrame:
     )
     links = links.union(_confirmed(near, sets, similarity))
     components = connected_components(links).checkpoint()
+    remove_work_dir(spark, sets_folder)
 
     return (
         digests.select("doc", "n_shingles")
