@@ -32,7 +32,8 @@ def _bucket(token: Column) -> Column:
 
 def _frequency_classes(docs: DataFrame) -> Column:
     """For every bucket of tokens, the binary logarithm of how often its tokens occur."""
-    tokens = docs.select(F.explode(_tokens(F.col("text"))).alias("token"))
+    # The outer form evaluates the tokens once; the plain one would also test beforehand if there are any.
+    tokens = docs.select(F.explode_outer(_tokens(F.col("text"))).alias("token")).where("token IS NOT NULL")
     classes = ["0"] * _BUCKETS
     for row in tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().collect():
         classes[row["bucket"]] = str(row["count"].bit_length())
@@ -52,18 +53,16 @@ def _rare_first(tokens: Column, classes: Column) -> Column:
 
 
 def _parity(tokens: Column) -> Column:
-    """256 bits in a struct of four numbers, each bit telling if an odd number of tokens hash to it."""
-    words = [f"bits{i}" for i in range(4)]
+    """128 bits in a struct of two numbers, each bit telling if an odd number of tokens hash to it."""
     number = lambda i: F.lit(i).cast("bigint")
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", number(1), token.bitwiseAND(63).cast("int"))
-        word = token.bitwiseAND(192)
-        return F.struct(
-            *[F.when(word == 64 * i, bits[w].bitwiseXOR(bit)).otherwise(bits[w]).alias(w) for i, w in enumerate(words)]
+    def word(i: int) -> Column:
+        flipped = lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", number(1), t.bitwiseAND(63).cast("int")))
+        return F.aggregate(
+            tokens, number(0), lambda bits, t: F.when(t.bitwiseAND(64) == 64 * i, flipped(bits, t)).otherwise(bits)
         )
 
-    return F.aggregate(tokens, F.struct(*[number(0).alias(w) for w in words]), flip)
+    return F.struct(*[word(i).alias(f"bits{i}") for i in range(2)])
 
 
 def _may_match(a: str, b: str, similarity: int) -> Column:
@@ -72,8 +71,8 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
     Similar lines differ in few tokens, and parity bits differ in no more places than tokens do.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    bits = [F.bit_count(F.col(f"{a}.parity.bits{i}").bitwiseXOR(F.col(f"{b}.parity.bits{i}"))) for i in range(4)]
-    differ = F.greatest(F.abs(n - m), sum(bits[1:], bits[0]))
+    bits = [F.bit_count(F.col(f"{a}.parity.bits{i}").bitwiseXOR(F.col(f"{b}.parity.bits{i}"))) for i in range(2)]
+    differ = F.greatest(F.abs(n - m), bits[0] + bits[1])
     return (100 + similarity) * differ <= (100 - similarity) * (n + m)
 
 
@@ -127,9 +126,10 @@ def repeated_lines(
 
 def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> DataFrame:
     spark = docs.sparkSession
-    ordered = _rare_first(_tokens(F.col("value")), _frequency_classes(docs))
-    tokens = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
-        F.struct("doc", "line").alias("place"), ordered.alias("tokens")
+    classes = _frequency_classes(docs)
+    ordered = F.transform(F.split("text", "\n"), lambda line: _rare_first(_tokens(line), classes))
+    tokens = docs.select("doc", F.posexplode_outer(ordered).alias("line", "tokens")).select(
+        F.struct("doc", "line").alias("place"), "tokens"
     )
     size = F.size("tokens")
     folders = [new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens")]
@@ -149,17 +149,27 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
     # Equal lines are one from here on, at their first place.
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
     equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier")
+    # The lines that share a token, each with the first of them if the two may be similar.
     of_token = Window.partitionBy("token")
+    holder = F.struct("place", "n", "parity", "at")
     (
         lines.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
-        .select("place", F.posexplode("prefix").alias("at", "token"))
-        .select("*", F.min("place").over(of_token).alias("first"), F.max("place").over(of_token).alias("last"))
-        .where("first < last")
-        .drop("last")
+        .select("place", "n", "parity", F.posexplode("prefix").alias("at", "token"))
+        .select("token", holder.alias("line"))
+        .select("*", F.min("line").over(of_token).alias("first"), F.count("*").over(of_token).alias("holders"))
+        .where("holders > 1")
+        .withColumn(
+            "first",
+            F.when(
+                (F.col("first.place") < F.col("line.place"))
+                & _may_share("line", "first", similarity)
+                & _may_match("line", "first", similarity),
+                F.col("first.place"),
+            ),
+        )
         .write.parquet(folders[1])
     )
     shared = spark.read.parquet(folders[1])
-    traits = lines.select("place", "n", "parity")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().checkpoint()
@@ -169,34 +179,28 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
         _token_sets(docs, places.distinct()).write.parquet(folder)
         return _confirmed(pairs, spark.read.parquet(folder), similarity).checkpoint()
 
+    # Of two holders, the later one has met the first already.
+    crowded = shared.where("holders > 2").select("token", "line.*")
+
     def with_all_earlier(rows: DataFrame) -> DataFrame:
-        everyone = shared.drop("first").join(traits, "place")
         meets = (
             (F.col("a.token") == F.col("b.token"))
             & (F.col("b.place") < F.col("a.place"))
             & _may_share("a", "b", similarity)
             & _may_match("a", "b", similarity)
         )
-        met = rows.drop("first").join(traits, "place").alias("a").join(everyone.alias("b"), meets)
+        met = rows.alias("a").join(crowded.alias("b"), meets)
         return met.select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
 
     # Most repeats resemble the first line that has a token. Only lines for which that can be
     # ruled out, and later those for which it proves wrong, meet all earlier lines.
-    with_first = (
-        shared.where("place != first")
-        .select("place", "first")
-        .distinct()
-        .join(traits.alias("a"), "place")
-        .join(traits.select(F.col("place").alias("first"), "n", "parity").alias("b"), "first")
-        .where(_may_match("a", "b", similarity))
-        .select(F.col("place").alias("later"), F.col("first").alias("earlier"))
-        .checkpoint()
-    )
+    with_first = shared.where("first IS NOT NULL").select(F.col("line.place").alias("later"), F.col("first").alias("earlier"))
+    with_first = with_first.distinct().checkpoint()
     likely = with_first.select(F.col("later").alias("place")).distinct()
-    found = confirmed(with_first.union(with_all_earlier(shared.join(likely, "place", "left_anti"))))
+    found = confirmed(with_first.union(with_all_earlier(crowded.join(likely, "place", "left_anti"))))
     settled = found.select(F.col("later").alias("place")).distinct()
     unsettled = likely.join(settled, "place", "left_anti")
-    found = found.union(confirmed(with_all_earlier(shared.join(unsettled, "place", "left_semi")))).union(equal)
+    found = found.union(confirmed(with_all_earlier(crowded.join(unsettled, "place", "left_semi")))).union(equal)
     result = found.groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
     for folder in folders:
         remove_work_dir(spark, folder)
