@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line, word for word or nearly so.
 
-An exact set-similarity join over the tokens of lines, which are pairs of neighbouring words.
-With tokens ordered from rare to frequent, two similar lines share one of their first few, so
-only those are joined. Lines of too different length, tokens at places that leave too little
+An exact set-similarity join over the tokens of lines, which are their distinct words. With
+tokens ordered from rare to frequent, two similar lines share one of their first few, so only
+those are joined. Lines of too different length, tokens at places that leave too little
 to share, and lines whose parity bits differ too much are passed over; the rest is confirmed
 on the whole sets.
 """
@@ -21,9 +21,8 @@ _BUCKETS = 1 << 18
 
 
 def _tokens(line: Column) -> Column:
-    """Hashes of the neighbouring word pairs of a line; a single word has none."""
-    pairs = lambda words: F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
-    return let(words_of(line), lambda words: F.slice(pairs(words), F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+    """Hashes of the words of a line."""
+    return F.transform(words_of(line), lambda word: F.xxhash64(word))
 
 
 def _bucket(token: Column) -> Column:
@@ -108,13 +107,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: int = 80, least_tokens: int = 4, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: int = 80, least_tokens: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Every line that resembles an earlier one: structs ``later`` and ``earlier`` of ``doc`` and ``line``.
 
-    Lines resemble each other if the Jaccard similarity of their distinct word pairs is at
-    least ``similarity`` percent. Earlier means in a document with a smaller key, or further up
-    in the same one; lines count from 0. Lines with fewer than ``least_tokens`` distinct pairs
+    Lines resemble each other if the Jaccard similarity of their distinct words is at least
+    ``similarity`` percent. Earlier means in a document with a smaller key, or further up
+    in the same one; lines count from 0. Lines with fewer than ``least_tokens`` distinct words
     are left alone, as headings and list items repeat for good reason. NULL and empty texts
     have no such line. Each repeated line comes once, with one of the lines it resembles. Keys
     are unique and not NULL; other columns are not read.
@@ -210,7 +209,7 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
 def drop_repeated_lines(
     docs: DataFrame,
     similarity: int = 80,
-    least_tokens: int = 4,
+    least_tokens: int = 5,
     least_left: int = 20,
     key: str = "doc_id",
     text: str = "text",

@@ -7,14 +7,13 @@ from shelfstat.llm.line_dedup import document_repeated_lines, drop_repeated_line
 from tests.conftest import sf_dir
 
 
-def expected_repeats(texts, similarity=80, least_tokens=4):
+def expected_repeats(texts, similarity=80, least_tokens=5):
     """Places of lines that resemble an earlier one, with all lines each resembles."""
     lines, holders = [], {}
     found = {}
     for doc in sorted(texts):
         for number, line in enumerate((texts[doc] or "").split("\n")):
-            words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            words = frozenset(zip(words, words[1:]))
+            words = frozenset(re.findall(r"[^\x20\x09-\x0D]+", line))
             if len(words) < least_tokens:
                 continue
             common = {}
@@ -68,10 +67,17 @@ def test_table_equals_comparing_all_pairs(spark):
     check([tuple(r) for r in document_repeated_lines(spark, sf_dir("sf0.01")).collect()], texts)
 
 
+def test_one_changed_word_of_twelve_is_a_repeat(spark):
+    words = [f"w{i}" for i in range(12)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:5], "new", *words[6:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert flat(repeated_lines(docs)) == [(2, 0, 1, 0)]
+
+
 def test_texts_lose_their_repeated_lines_only(spark):
     rows = [
         (1, "a b c d e f\nshort\na b c d e f\n", "x", 1),
-        (2, "short\na b c d e f\t\n\nq r s t u v", None, 2),
+        (2, "short\nf e d c b a\n\nq r s t u v", None, 2),
         (3, None, "x", None),
         (4, "", "x", 4),
         (5, "w " * 100_000 + "\nq r s t u v", "x", 5),
