@@ -106,24 +106,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     )
 
 
-def repeated_lines(
-    docs: DataFrame, similarity: int = 80, least_tokens: int = 5, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that resembles an earlier one: structs ``later`` and ``earlier`` of ``doc`` and ``line``.
 
     Lines resemble each other if the Jaccard similarity of their distinct words is at least
-    ``similarity`` percent. Earlier means in a document with a smaller key, or further up
-    in the same one; lines count from 0. Lines with fewer than ``least_tokens`` distinct words
-    are left alone, as headings and list items repeat for good reason. NULL and empty texts
-    have no such line. Each repeated line comes once, with one of the lines it resembles. Keys
-    are unique and not NULL; other columns are not read.
+    ``similarity`` percent, so lines with the same words always do, however short. Earlier means
+    in a document with a smaller key, or further up in the same one; lines count from 0. Lines
+    without a word are left alone, and NULL and empty texts have no others. Each repeated line
+    comes once, with one of the lines it resembles. Keys are unique and not NULL; other columns
+    are not read.
     """
     checkpoint_root(docs.sparkSession)
     with brief_shuffles(docs.sparkSession):
-        return _repeated_lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), similarity, least_tokens)
+        return _repeated_lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), similarity)
 
 
-def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
     spark = docs.sparkSession
     classes = _frequency_classes(docs)
     ordered = F.transform(F.split("text", "\n"), lambda line: _rare_first(_tokens(line), classes))
@@ -132,7 +130,7 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
     )
     size = F.size("tokens")
     folders = [new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens")]
-    tokens.where(size >= least_tokens).select(
+    tokens.where(size > 0).select(
         "place",
         F.xxhash64("tokens").alias("content"),
         size.alias("n"),
@@ -148,11 +146,13 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
     # Equal lines are one from here on, at their first place.
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
     equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier")
+    # A line can only resemble one with other words if a single word more leaves them similar.
+    varied = lines.where(100 * F.col("n") >= similarity * (F.col("n") + 1))
     # The lines that share a token, each with the first of them if the two may be similar.
     of_token = Window.partitionBy("token")
     holder = F.struct("place", "n", "parity", "at")
     (
-        lines.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
+        varied.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
         .select("place", "n", "parity", F.posexplode("prefix").alias("at", "token"))
         .select("token", holder.alias("line"))
         .select("*", F.min("line").over(of_token).alias("first"), F.count("*").over(of_token).alias("holders"))
@@ -209,7 +209,6 @@ def _repeated_lines(docs: DataFrame, similarity: int, least_tokens: int) -> Data
 def drop_repeated_lines(
     docs: DataFrame,
     similarity: int = 80,
-    least_tokens: int = 5,
     least_left: int = 20,
     key: str = "doc_id",
     text: str = "text",
@@ -219,7 +218,7 @@ def drop_repeated_lines(
     A document that keeps less than ``least_left`` percent of its words was a copy: it goes as
     a whole instead of leaving its headings behind.
     """
-    repeated = repeated_lines(docs, similarity, least_tokens, key, text)
+    repeated = repeated_lines(docs, similarity, key, text)
     gone = repeated.groupBy(F.col("later.doc").alias("doc")).agg(F.collect_set("later.line").alias("gone"))
     rows = docs.select(F.col(key).alias("doc"), F.struct("*").alias("row")).join(gone, "doc", "left")
     whole = F.col("row")[text]

@@ -7,14 +7,14 @@ from shelfstat.llm.line_dedup import document_repeated_lines, drop_repeated_line
 from tests.conftest import sf_dir
 
 
-def expected_repeats(texts, similarity=80, least_tokens=5):
+def expected_repeats(texts, similarity=80):
     """Places of lines that resemble an earlier one, with all lines each resembles."""
     lines, holders = [], {}
     found = {}
     for doc in sorted(texts):
         for number, line in enumerate((texts[doc] or "").split("\n")):
             words = frozenset(re.findall(r"[^\x20\x09-\x0D]+", line))
-            if len(words) < least_tokens:
+            if not words:
                 continue
             common = {}
             for word in words:
@@ -74,6 +74,13 @@ def test_one_changed_word_of_twelve_is_a_repeat(spark):
     assert flat(repeated_lines(docs)) == [(2, 0, 1, 0)]
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    lines = ["Read more", "no no no no no no", "春眠不觉晓处处闻啼鸟", "one two three four", " ", ""]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines[:3], "one two three four five", *lines[4:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(flat(repeated_lines(docs))) == [(2, i, 1, i) for i in range(4)]
+
+
 def test_texts_lose_their_repeated_lines_only(spark):
     rows = [
         (1, "a b c d e f\nshort\na b c d e f\n", "x", 1),
@@ -86,6 +93,6 @@ def test_texts_lose_their_repeated_lines_only(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, place string, `line` int")
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    texts = {1: "a b c d e f\nshort\n", 2: "short\n\nq r s t u v", 3: None, 4: "", 5: "w " * 100_000}
+    texts = {1: "a b c d e f\nshort\n", 2: "\nq r s t u v", 3: None, 4: "", 5: "w " * 100_000}
     assert sorted(map(tuple, kept.collect())) == [(r[0], texts[r[0]], *r[2:]) for r in rows[:5]]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
