@@ -206,17 +206,10 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
     return result
 
 
-def drop_repeated_lines(
-    docs: DataFrame,
-    similarity: int = 80,
-    least_left: int = 20,
-    key: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of their texts; columns stay as they are.
 
-    A document that keeps less than ``least_left`` percent of its words was a copy: it goes as
-    a whole instead of leaving its headings behind.
+    A document goes as a whole only if this leaves it no line with a word.
     """
     repeated = repeated_lines(docs, similarity, key, text)
     gone = repeated.groupBy(F.col("later.doc").alias("doc")).agg(F.collect_set("later.line").alias("gone"))
@@ -229,8 +222,7 @@ def drop_repeated_lines(
         ),
     )
     cut = rows.select("row", "gone", F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(kept, "\n")).alias("left"))
-    enough = 100 * F.size(words_of(F.col("left"))) >= least_left * F.size(words_of(whole))
-    return cut.where(F.col("gone").isNull() | enough).select(
+    return cut.where(F.col("gone").isNull() | (F.size(words_of(F.col("left"))) > 0)).select(
         *[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
     )
 

@@ -89,10 +89,11 @@ def test_texts_lose_their_repeated_lines_only(spark):
         (4, "", "x", 4),
         (5, "w " * 100_000 + "\nq r s t u v", "x", 5),
         (6, "a b c d e f\nq r s t u v\nend", "x", 6),
+        (7, "a b c d e f\n\nend", "x", 7),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, place string, `line` int")
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    texts = {1: "a b c d e f\nshort\n", 2: "\nq r s t u v", 3: None, 4: "", 5: "w " * 100_000}
-    assert sorted(map(tuple, kept.collect())) == [(r[0], texts[r[0]], *r[2:]) for r in rows[:5]]
+    texts = {1: "a b c d e f\nshort\n", 2: "\nq r s t u v", 3: None, 4: "", 5: "w " * 100_000, 6: "end"}
+    assert sorted(map(tuple, kept.collect())) == [(r[0], texts[r[0]], *r[2:]) for r in rows[:6]]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
