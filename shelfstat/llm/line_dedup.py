@@ -211,7 +211,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: int = 80, key: str = "doc_i
 
     A document goes as a whole only if this leaves it no line with a word.
     """
-    repeated = repeated_lines(docs, similarity, key, text)
+    return _without(docs, repeated_lines(docs, similarity, key, text), key, text)
+
+
+def _without(docs: DataFrame, repeated: DataFrame, key: str, text: str) -> DataFrame:
     gone = repeated.groupBy(F.col("later.doc").alias("doc")).agg(F.collect_set("later.line").alias("gone"))
     rows = docs.select(F.col(key).alias("doc"), F.struct("*").alias("row")).join(gone, "doc", "left")
     whole = F.col("row")[text]
@@ -228,11 +231,14 @@ def drop_repeated_lines(docs: DataFrame, similarity: int = 80, key: str = "doc_i
 
 
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines of documents that resemble an earlier line anywhere, with that line."""
-    found = repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return found.select(
-        F.col("later.doc").alias("doc_id"),
-        "later.line",
-        F.col("earlier.doc").alias("earlier_doc_id"),
-        F.col("earlier.line").alias("earlier_line"),
-    )
+    """Every document with a digest of its text without repeated lines, and the places of those.
+
+    ``repeats`` holds each repeated ``line`` with the earlier one it resembles. The digest is
+    NULL if no line with a word is left, or if there was no text.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    repeated = repeated_lines(docs)
+    place = F.struct("later.line", F.col("earlier.doc").alias("earlier_doc_id"), F.col("earlier.line").alias("earlier_line"))
+    repeats = repeated.groupBy(F.col("later.doc").alias("doc_id")).agg(F.collect_list(place).alias("repeats"))
+    cleaned = _without(docs, repeated, "doc_id", "text").select("doc_id", F.md5("text").alias("text_digest"))
+    return cleaned.join(repeats, "doc_id", "full")

@@ -1,5 +1,6 @@
 """Repeated lines against a comparison of all pairs of lines."""
 
+import hashlib
 import random
 import re
 
@@ -64,7 +65,14 @@ def test_made_up_lines_equal_comparing_all_pairs(spark):
 
 def test_table_equals_comparing_all_pairs(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").collect()}
-    check([tuple(r) for r in document_repeated_lines(spark, sf_dir("sf0.01")).collect()], texts)
+    rows = document_repeated_lines(spark, sf_dir("sf0.01")).collect()
+    check([(r.doc_id, *place) for r in rows for place in r.repeats or ()], texts)
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for r in rows:
+        gone = {place.line for place in r.repeats or ()}
+        left = "\n".join(x for i, x in enumerate((texts[r.doc_id] or "").split("\n")) if i not in gone)
+        empty = texts[r.doc_id] is None or gone and not re.search(r"[^\x20\x09-\x0D]", left)
+        assert r.text_digest == (None if empty else hashlib.md5(left.encode()).hexdigest())
 
 
 def test_one_changed_word_of_twelve_is_a_repeat(spark):
