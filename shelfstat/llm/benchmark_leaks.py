@@ -29,8 +29,8 @@ class Search:
     """What counts as a passage, and how hard to look for it.
 
     A passage has at least ``similarity`` percent of an item's words in place: its edit
-    distance is at most the rest. Items shorter than ``least_words`` are too common to tell
-    a leak. Every one of ``walks`` gives ``samples`` keys of ``steps`` words each.
+    distance is at most the rest. Items shorter than ``least_words`` are only found word for
+    word. Every one of ``walks`` gives ``samples`` keys of ``steps`` words each.
     """
 
     similarity: int = 80
@@ -48,6 +48,14 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(3) + words[1:])
 
 
+def _stretch_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """One key for every stretch of ``length`` words."""
+    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for i in range(length):
+        keys = mix(keys * np.uint64(5) + words[i : i + len(keys)])
+    return keys
+
+
 def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, search: Search) -> Iterator[np.ndarray]:
     """For every sample, one key per window: the words its walk sees at the sampled steps.
 
@@ -100,6 +108,10 @@ class Items:
         self.words = [words[a:b] for a, b in zip(first[:-1], first[1:])]
         self.known_pairs = np.zeros(1 << 24, bool)
         by_length = sorted((len(w), i) for i, w in enumerate(self.words) if len(w) >= search.least_words)
+        self.short: dict[int, list[int]] = {}
+        for number, item in enumerate(self.words):
+            if 0 < len(item) < search.least_words:
+                self.short.setdefault(len(item), []).append(number)
         self.bands: list[Band] = []
         for length, number in by_length:
             self.known_pairs[_pairs(self.words[number]) >> np.uint64(40)] = True
@@ -125,7 +137,20 @@ class Items:
             np.cumsum(self.known_pairs[_pairs(words) >> np.uint64(40)], out=known[1:-1])
             known[-1] = known[-2]
             found += [self._candidates(words, first, known, band) for band in self.bands]
-        return self._confirm(words, first, np.concatenate(found))
+        return pd.concat([self._confirm(words, first, np.concatenate(found)), *self._verbatim(words, first)])
+
+    def _verbatim(self, words: np.ndarray, first: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Short items that stand word for word in a text, each at its first place there."""
+        for length, numbers in self.short.items():
+            items = pd.DataFrame({"key": [_stretch_keys(self.words[i], length)[0] for i in numbers], "item": numbers})
+            keys = _stretch_keys(words, length)
+            at = np.flatnonzero(np.isin(keys, items["key"].to_numpy(np.uint64)))
+            row = np.searchsorted(first, at, "right") - 1
+            inside = at + length <= first[row + 1]
+            at, row = at[inside], row[inside]
+            met = pd.DataFrame({"key": keys[at], "row": row, "distance": 0, "near_word": at - first[row]})
+            met = met.drop_duplicates(["key", "row"]).merge(items, on="key")
+            yield met[["row", "item", "distance", "near_word"]].astype("int64")
 
     def _candidates(self, words: np.ndarray, first: np.ndarray, known: np.ndarray, band: Band) -> np.ndarray:
         """Distinct pairs of a place in the texts and an item whose walks meet.
@@ -196,7 +221,7 @@ def find_leaks(
 
     ``distance`` counts changed, missing and added words; ``near_word`` is where in the
     document the passage begins, give or take half an item. NULL and empty texts hold no
-    item and NULL or short items are in no text. Repeated rows are each searched, repeated
+    item and NULL or empty items are in no text. Repeated rows are each searched, repeated
     items each found. Other columns are not read.
     """
     read = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -225,12 +250,30 @@ def find_leaks(
     return found.withColumnsRenamed({"key": key, "item": item})
 
 
+def _telling(docs: DataFrame, texts: list[str | None], search: Search, text: str) -> list[str | None]:
+    """The items without short ones that are common phrases: in several documents and over one in 1,000."""
+    sizes = np.diff(word_hashes(pa.array(texts, pa.string()))[1])
+    short = {item for item, size in zip(texts, sizes) if 0 < size < search.least_words}
+    if not short:
+        return texts
+    items = docs.sparkSession.createDataFrame([(item,) for item in short], "item string")
+    read = docs.select(F.lit(0).alias("key"), F.col(text).alias("text"))
+    holders = find_leaks(read, items, search, "key", "text", "item", "item").groupBy("item").count()
+    most = max(1, docs.count() // 1000)
+    common = {r["item"] for r in holders.where(F.col("count") > most).collect()}
+    return [item for item in texts if item not in common]
+
+
 def drop_leaking_documents(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search(), text: str = "text", item_text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, that hold no passage of a benchmark item."""
-    position = docs.columns.index(text)
+    """The rows of ``docs``, columns unchanged, that hold no passage of a benchmark item.
+
+    Short items that are common phrases drop no document; ``find_leaks`` reports them.
+    """
+    position, whole = docs.columns.index(text), docs
     for _, texts in _blocks(benchmark, item_text, item_text):
+        texts = _telling(whole, texts, search, text)
 
         def keep(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
             items = Items(texts, search)

@@ -78,12 +78,22 @@ def test_filter_keeps_columns_clean_rows_and_odd_texts(spark):
     kept = drop_leaking_documents(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
-    assert [tuple(r) for r in find_leaks(docs, benchmark).select("doc_id", "item_id", "distance").collect()] == [(1, 7, 0)]
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id", "distance").collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 0), (4, 9, 0), (4, 9, 0)]
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert drop_leaking_documents(docs, benchmark.limit(0)).count() == 5
 
 
+def test_short_items_are_found_word_for_word_and_drop_documents_unless_common(spark):
+    rows = [(1, "so who wrote the old song then"), (2, "who wrote the"), (3, "old song of course"), (4, "of course")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(7, "who wrote the old song"), (8, "of course")], "item_id long, text string")
+    found = find_leaks(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 0, 1), (3, 8, 0, 2), (4, 8, 0, 0)]
+    assert sorted(r.doc_id for r in drop_leaking_documents(docs, benchmark).collect()) == [2, 3, 4]
+
+
 def test_passages_do_not_cross_documents_and_very_long_texts_are_read_whole(spark):
     words = [f"q{i}" for i in range(20)]
     rows = [(1, " ".join(words[:10])), (2, " ".join(words[10:])), (3, "z " * 300_000 + " ".join(words))]
