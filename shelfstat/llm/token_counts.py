@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 # How a byte-level BPE vocabulary with space-led words splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space as the split pattern sees it. It tries runs of it again and again, so long ones are taken out first.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{5000,}")
+
 OUTSIDE = -1
 
 
@@ -31,14 +35,29 @@ class TokenSpans:
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
 
+    def ids(self, text: str) -> list[int]:
+        """The tokens of a text.
+
+        A run of white space before a word is one piece without its last character, which may
+        belong to the word; at the end of a text it is one piece. Long runs are encoded that way
+        directly, so the tokens are those of the split pattern.
+        """
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self.encoding.encode_ordinary(text[done : run.start()])
+            ids += self._unsplit.encode_ordinary(text[run.start() : end])
+            done = end
+        return ids + self.encoding.encode_ordinary(text[done:] if done else text)
+
     def ends(self, text: str) -> np.ndarray:
         """Where each token of the text ends, in bytes."""
-        ids = self.encoding.encode_to_numpy(text, disallowed_special=())
-        return np.cumsum(self.lengths[ids.astype(np.int64)])
+        return np.cumsum(self.lengths[np.array(self.ids(text), np.int64)])
 
 
 @lru_cache(maxsize=2)

@@ -54,3 +54,12 @@ def test_null_empty_and_very_long_texts(spark):
     spans = TokenSpans(read_vocabulary())
     assert {r.doc_id: r.n for r in got} == {k: len(spans.ends(t)) for k, t in rows if t}
     assert count_section_tokens(docs.limit(0), read_vocabulary()).count() == 0
+
+
+def test_long_white_space_has_the_tokens_of_the_split_pattern(spark):
+    spans = TokenSpans(read_vocabulary())
+    for space in (" ", "\n", " \n\t", "\x85 "):
+        for text in (f"a{space * 6000}b c", f"a b{space * 6000}", f"{space * 6000}\x1c", f"{space * 6000}x{space * 6000}."):
+            assert spans.ids(text) == spans.encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 1_000_000)], "doc_id long, text string")
+    assert count_section_tokens(docs, read_vocabulary()).where("doc_id = 1").first().n_tokens > 1000
