@@ -64,28 +64,48 @@ ALLOWED = (
     r"^[A-Za-z+/_=-]+\z",
     r"^[0-9_/=+-]+\z",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\z",
-    r"^/?([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*/?\z",
+    r"^/?(?:[A-Za-z]+|[0-9]{1,4})(?:[/_=-]+(?:[A-Za-z]+|[0-9]{1,4}))*+/?\z",
 )
 
 
+def _running_sums(numbers: Column) -> Column:
+    """The sum of all numbers up to each one.
+
+    Arrays can only grow by copying them. So sums are kept for whole stretches, and the rest is
+    added up within a stretch.
+    """
+    stretch = 128
+    add = lambda total, number: total + number
+
+    def stretches(values: Column) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            before = F.slice(values, (i - 1) * stretch + 1, F.lit(stretch))
+            return F.concat(done, F.array(F.element_at(done, -1) + F.aggregate(before, F.lit(0), add)))
+
+        later = F.slice(F.sequence(F.lit(0), F.floor(F.size(values) / stretch).cast("int")), 2, F.size(values))
+        return F.aggregate(later, F.array(F.lit(0)), step)
+
+    def sums(values: Column, before: Column) -> Column:
+        def total(_: Column, i: Column) -> Column:
+            within = F.slice(values, i - i % stretch + 1, i % stretch + 1)
+            return F.get(before, F.floor(i / stretch).cast("int")) + F.aggregate(within, F.lit(0), add)
+
+        return F.transform(values, total)
+
+    return let(numbers, lambda values: let(stretches(values), lambda before: sums(values, before)))
+
+
 def _placed_matches(text: Column, regex: str, kind: str) -> Column:
     """All matches of ``regex`` as structs of start, end (exclusive), kind and value."""
     empty = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
 
     def place(values: Column, gaps: Column) -> Column:
-        def step(done: Column, value: Column) -> Column:
-            at = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + F.char_length(
-                F.get(gaps, F.size(done))
-            )
-            found = F.struct(
-                at.alias("start"),
-                (at + F.char_length(value)).alias("end"),
-                F.lit(kind).alias("kind"),
-                value.alias("value"),
-            )
-            return F.concat(done, F.array(found))
-
-        return F.aggregate(values, empty, step)
+        # The gap before a match and the match itself lead to its end.
+        lengths = F.transform(values, lambda value, i: F.char_length(F.get(gaps, i)) + F.char_length(value))
+        found = lambda value, end: F.struct(
+            (end - F.char_length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")
+        )
+        return let(_running_sums(lengths), lambda ends: F.transform(values, lambda value, i: found(value, F.get(ends, i))))
 
     return let(
         F.regexp_extract_all(text, F.lit(regex), F.lit(0)),
