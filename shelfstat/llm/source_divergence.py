@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstat.llm.storage import brief_shuffles
-from shelfstat.workspace import new_work_dir
+from shelfstat.workspace import checkpoint_root, new_work_dir
 
 # Letters of the alphabet and everything beyond ASCII.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -38,18 +39,17 @@ TERMS_AT_ONCE, LEVELS_AT_ONCE = 256, 2048
 PARTS = 1_000_000_000
 
 
-def terms_of(text: str) -> Counter:
-    """The terms of a text with A-Z in lower case, and how often each occurs."""
-    terms, start = Counter(), 0
+def terms_of(text: str) -> Iterator[list[str]]:
+    """The terms of a text in order, A-Z in lower case, in lists of bounded length."""
+    start = 0
     while start < len(text):
         # A stretch ends behind a term, never within one.
         end = start + STRETCH
         if end < len(text):
             last = TERM.match(text, end)
             end = last.end() if last else end
-        terms.update(TERM.findall(text[start:end].encode().translate(_LOWER).decode()))
+        yield TERM.findall(text[start:end].encode().translate(_LOWER).decode())
         start = end
-    return terms
 
 
 def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -58,28 +58,38 @@ def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     NULL in any of the three columns is read as an empty string. Repeated rows count each.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, docs = {}, {}
+    names = ["lang", "source", "term", "count", "docs"]
 
-        def held() -> pd.DataFrame:
-            rows = [(*group, term, n, docs[group][term]) for group, terms in counts.items() for term, n in terms.items()]
-            counts.clear()
-            docs.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "term", "count", "docs"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = {}
 
-        for batch in batches:
-            for whole, *group in zip(batch["text"], batch["lang"], batch["source"]):
-                terms = terms_of(whole)
-                group = tuple(group)
-                counts.setdefault(group, Counter()).update(terms)
-                docs.setdefault(group, Counter()).update(terms.keys())
-            if sum(map(len, counts.values())) >= HELD_TERMS:
-                yield held()
-        yield held()
+        def held() -> Iterator[pa.RecordBatch]:
+            for group, (counts, docs) in groups.items():
+                same = [pa.repeat(pa.scalar(name, pa.string()), len(counts)) for name in group]
+                values = [pa.array(list(values), pa.int64()) for values in (counts.values(), map(docs.get, counts))]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(list(counts), pa.string()), *values], names=names)
+            groups.clear()
 
-    read = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((text, "text"), (lang, "lang"), (source, "source"))])
-    partial = read.mapInPandas(count, "lang string, source string, term string, count long, docs long")
-    return partial.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+        for batch in batches:
+            for whole, *group in zip(*[column.to_pylist() for column in batch.columns]):
+                counts, docs = groups.setdefault(tuple(group), (Counter(), Counter()))
+                found = set()
+                for terms in terms_of(whole):
+                    counts.update(terms)
+                    found.update(terms)
+                docs.update(found)
+            if sum(len(counts) for counts, _ in groups.values()) >= HELD_TERMS:
+                yield from held()
+        yield from held()
+
+    read = docs.select(
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((text, "text"), (lang, "lang"), (source, "source"))]
+    )
+    partial = read.mapInArrow(count, "lang string, source string, term string, count long, docs long")
+    # A task has counted its terms already. Dealt by term, the sums per source need no second shuffle.
+    return partial.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("count").alias("count"), F.sum("docs").alias("docs")
+    )
 
 
 def _weight(count: Column | str, total: str, vocabulary: str) -> Column:
@@ -141,20 +151,26 @@ def audit_sources(
     zeros. An empty table gives no rows.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     folder = new_work_dir(spark, "term-counts")
+    of_term = Window.partitionBy("lang", "term")
+    in_lang = {"lang_count": F.sum("count").over(of_term), "lang_docs": F.sum("docs").over(of_term)}
     with brief_shuffles(spark):
-        count_terms(docs, text, lang, source).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-    kept = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs"))
-    kept = kept.where(F.col("docs") >= least_docs).drop("docs")
-    langs = kept.groupBy("lang").agg(F.sum("lang_count").alias("lang_total"), F.count("*").alias("terms"))
-    used = counts.drop("docs").join(kept, ["lang", "term"])
+        counts = count_terms(docs, text, lang, source).withColumns(in_lang)
+        counts.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs").write.parquet(folder)
+    used = spark.read.parquet(folder)
+    totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    # Every kept term occurs in some source, and its rows share one count for the language.
+    langs = used.groupBy("lang", "term").agg(F.first("lang_count").alias("n")).groupBy("lang").agg(
+        F.sum("n").alias("lang_total"), F.count("*").alias("terms")
+    )
     groups = (
         docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"))])
         .distinct()
-        .join(used.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
+        .join(totals, ["lang", "source"], "left")
         .join(langs, "lang", "left")
         .fillna(0, ["total", "lang_total", "terms"])
+        .checkpoint()
     )
     weighed = used.join(groups, ["lang", "source"]).withColumns(
         {"p": _weight("count", "total", "terms"), "q": _weight("lang_count", "lang_total", "terms")}
@@ -182,7 +198,7 @@ def _source_pairs(groups: DataFrame, weighed: DataFrame) -> DataFrame:
     def compare(present: pd.DataFrame, absent: pd.DataFrame) -> pd.DataFrame:
         if present.empty:
             return pd.DataFrame({"lang": [], "source": [], "item": [], "value": []})
-        terms, row = np.unique(present["term"].to_numpy(object), return_inverse=True)
+        row, terms = pd.factorize(present["term"])
         absent = absent.sort_values("source")
         sources = absent["source"].to_numpy(object)
         weights = np.tile(absent["p"].to_numpy(np.int64), (len(terms), 1))

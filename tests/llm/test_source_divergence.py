@@ -67,6 +67,8 @@ def test_level_products_in_tiles_equal_sums_over_terms(monkeypatch):
 
 def test_long_texts_are_split_between_terms(monkeypatch):
     text = "One two THREE, four-five " * 50 + "x" * 300
-    expected = terms_of(text)
+    (expected,) = terms_of(text)
+    assert expected[:5] == ["one", "two", "three", "four", "five"] and expected[-1] == "x" * 300
     monkeypatch.setattr(source_divergence, "STRETCH", 7)
-    assert terms_of(text) == expected and expected["x" * 300] == 1 and expected["three"] == 50
+    stretches = list(terms_of(text))
+    assert len(stretches) > 50 and sum(stretches, []) == expected
