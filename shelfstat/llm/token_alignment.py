@@ -26,8 +26,10 @@ from shelfstat.llm.storage import brief_shuffles
 from shelfstat.llm.token_counts import TokenSpans, read_vocabulary
 from shelfstat.workspace import new_work_dir
 
-# Characters of text that are aligned at once, and that share one list of pairs.
+# Characters of text that are split into words at once, and that share one list of pairs.
 STRETCH, BLOCK = 1 << 19, 1 << 24
+# Distinct words that a worker remembers.
+HELD_WORDS = 500_000
 # Both tokenizers begin a token at a space between two words.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 # An id pair is one number: the first id above this many bits, the second id below.
@@ -41,7 +43,9 @@ class PieceTokens:
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = ((i, self.processor.id_to_piece(i)) for i in range(self.processor.get_piece_size()))
+        pieces = [(i, self.processor.id_to_piece(i)) for i in range(self.processor.get_piece_size())]
+        if any("▁" in piece.lstrip("▁") for _, piece in pieces):
+            raise ValueError("the model has pieces that reach across a space")
         self.bytes = [
             bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in pieces
@@ -65,38 +69,70 @@ def token_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np
     return groups[: len(a_ends)], groups[len(a_ends) :]
 
 
+# A word with the space before it, aligned: number of tokens of both sides, linked id pairs, groups.
+Word = tuple[int, int, bytes, bytes]
+
+
 class Aligner:
-    """Encodes texts with both tokenizers and puts their tokens side by side."""
+    """Encodes texts with both tokenizers and puts their tokens side by side.
+
+    Both sides begin a token at a space between two words, so a word has the same tokens and
+    groups wherever it stands. Each distinct word is encoded and aligned once, then looked up.
+    """
 
     def __init__(self, vocabulary: bytes, model: bytes):
         self.a, self.b = TokenSpans(vocabulary), PieceTokens(model)
         # Every id as text, with a comma within a group and another sign at the end of its side.
         count_a, count_b = len(self.a.lengths), len(self.b.lengths)
         self.signs = [f"{i}{sign}".encode() for n, signs in ((count_a, ",|"), (count_b, ",;")) for sign in signs for i in range(n)]
+        self.words: dict[str, Word | None] = {}
 
-    def encode(self, text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The tokens of both sides for every stretch of a text; none if a side loses or changes a byte."""
-        stretches, start = [], 0
+    def align(self, text: str | None) -> list[Word]:
+        """The aligned words of a text; none if a side loses or changes a byte."""
+        words, start = [], 0
         while text and start < len(text):
             cut = WORD_BREAK.search(text, start + STRETCH)
             end = cut.start() if cut else len(text)
-            # Every stretch begins with a space, which the second tokenizer adds by itself.
-            part = text[start:end]
-            raw, a, b = f" {part}".encode(), self.a.ids(f" {part}"), self.b.ids(part)
-            if b"".join(map(self.b.bytes.__getitem__, b)) != raw or self.a.encoding.decode_bytes(a) != raw:
-                return []
-            stretches.append((np.array(a, np.int64), np.array(b, np.int64)))
+            stretch = WORD_BREAK.split(text[start:end])
+            if len(self.words) > HELD_WORDS:
+                self.words.clear()
+            self._learn([word for word in dict.fromkeys(stretch) if word not in self.words])
+            words += map(self.words.__getitem__, stretch)
             start = end + 1
-        return stretches
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, bytes]:
-        """The linked id pairs of one stretch, one for each group, and all its groups as text."""
-        in_a, in_b = token_groups(np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b]))
+        return [] if None in words else words
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and align the tokens of all of them at once."""
+        if not words:
+            return
+        text = " ".join(words)
+        raw, a, b = f" {text}".encode(), self.a.ids(f" {text}"), self.b.ids(text)
+        if b"".join(map(self.b.bytes.__getitem__, b)) != raw or self.a.encoding.decode_bytes(a) != raw:
+            # Halve the words until those that lose a byte are alone.
+            half = len(words) // 2
+            if half:
+                self._learn(words[:half])
+                self._learn(words[half:])
+            else:
+                self.words[text] = None
+            return
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        in_a, in_b = token_groups(a_ends, b_ends)
         last_a, last_b = (np.append(groups[1:] != groups[:-1], True) for groups in (in_a, in_b))
+        pairs = (a[last_a] << ID_BITS) | b[last_b]
         shown = np.concatenate([a + last_a * len(self.a.lengths), b + (2 * len(self.a.lengths) + last_b * len(self.b.lengths))])
         order = np.argsort(np.concatenate([2 * in_a, 2 * in_b + 1]), kind="stable")
-        text = b"".join(map(self.signs.__getitem__, shown[order].tolist()))
-        return (a[last_a] << ID_BITS) | b[last_b], text
+        signs = list(map(self.signs.__getitem__, shown[order].tolist()))
+        # Where each word ends, in bytes, then in tokens of both sides and in groups.
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        in_tokens = [np.searchsorted(side, ends, "right") for side in (a_ends, b_ends)]
+        n_a, n_b = (np.diff(side, prepend=0).tolist() for side in in_tokens)
+        group, token = 0, 0
+        for word, of_a, of_b, group_end in zip(words, n_a, n_b, (in_a[in_tokens[0] - 1] + 1).tolist()):
+            token_end = token + of_a + of_b
+            self.words[word] = (of_a, of_b, pairs[group:group_end].tobytes(), b"".join(signs[token:token_end]))
+            group, token = group_end, token_end
 
 
 @lru_cache(maxsize=1)
@@ -141,16 +177,11 @@ def align_texts(docs: DataFrame, vocabulary: bytes, model: bytes, key: str = "do
 
         for batch in batches:
             for key, whole in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                stretches = aligner.encode(whole)
-                digest, linked = hashlib.sha256(), [np.zeros(0, np.int64)]
-                for i, (a, b) in enumerate(stretches):
-                    found, shown = aligner.align(a, b)
-                    linked.append(found)
-                    digest.update(shown if i < len(stretches) - 1 else shown[:-1])
-                linked = np.concatenate(linked)
+                n_a, n_b, linked, groups = list(zip(*aligner.align(whole))) or [()] * 4
+                linked = np.frombuffer(b"".join(linked), np.int64)
                 distinct, links = np.unique(linked, return_counts=True)
-                sizes = (sum(len(side[i]) for side in stretches) for i in (0, 1))
-                rows.append((key, *sizes, len(linked), digest.hexdigest() if stretches else "", len(distinct)))
+                digest = hashlib.sha256(b"".join(groups)[:-1]).hexdigest() if groups else ""
+                rows.append((key, sum(n_a), sum(n_b), len(linked), digest, len(distinct)))
                 pairs.append(distinct)
                 counts.append(links)
                 held += len(whole or "") + 100

@@ -76,12 +76,13 @@ def test_alignment_equals_a_plain_search(spark, monkeypatch):
     assert aligned_texts(docs.limit(0), read_vocabulary(), read_model(), key="pair").count() == 0
 
 
-def test_long_texts_are_cut_without_a_trace(monkeypatch):
+def test_words_are_aligned_alike_wherever_they_stand(monkeypatch):
     text = "Some words,  more   words: naïve \n\n and 12 345 others " * 40
-    whole = token_alignment.Aligner(read_vocabulary(), read_model())
-    (expected,) = whole.encode(text)
+    aligner = token_alignment.Aligner(read_vocabulary(), read_model())
+    expected = aligner.align(text)
+    assert sum(word[0] for word in expected) == len(aligner.a.ids(" " + text))
+    assert sum(word[1] for word in expected) == len(aligner.b.ids(text))
     monkeypatch.setattr(token_alignment, "STRETCH", 50)
-    stretches = whole.encode(text)
-    assert len(stretches) > 10
-    for side in (0, 1):
-        assert np.concatenate([s[side] for s in stretches]).tolist() == expected[side].tolist()
+    monkeypatch.setattr(token_alignment, "HELD_WORDS", 5)
+    assert aligner.align(text) == expected
+    assert aligner.align(None) == aligner.align("") == aligner.align("fine and ▁ not") == []
