@@ -14,17 +14,23 @@ Method (level x seasonal index, with a holiday correction):
 * forecast = level x index of the target week x holiday correction; series or
   weeks without an index use 1.
 
-Target weeks are the store's feature weeks after its last sale. Everything is
+Target weeks are the store's feature weeks after its last sale, or given ones: a back-test
+asks for withheld weeks and sets the forecasts beside the actual amounts. Everything is
 joins and aggregations on store, department and week keys; the index has at
 most 99 x 53 rows, and no series is gathered into one task.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.functions.arithmetic import exact_mean, safe_ratio
+from shelfstat.functions.calendar import days_since_epoch
+from shelfstat.operators.versions import latest_sales_version
+from shelfstat.workspace import stored
 
 
 def forecast_sales(
@@ -32,11 +38,14 @@ def forecast_sales(
     features: DataFrame,
     cutoff=None,
     recent_weeks: int = 8,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """``store, dept, date, is_holiday, forecast`` for every target week of every series.
 
     ``cutoff`` (a date) limits the history to weeks up to it, for back-testing;
-    by default all current sales are history.
+    by default all current sales are history. ``targets`` (``store``, ``dept``, ``date``) names the
+    weeks to forecast; a series without history gets none of its own, and a week without
+    features counts as the kind of week it usually is.
     """
     hist = current.filter(F.col("weekly_sales").isNotNull())
     if cutoff is not None:
@@ -72,15 +81,13 @@ def forecast_sales(
     regular = F.when(~F.col("is_holiday"), F.col("y"))
     uplift = hist.groupBy("dept").agg(safe_ratio(exact_mean(holiday), exact_mean(regular)).alias("uplift"))
 
-    targets = (
-        features.select("store", "date", "is_holiday")
-        .dropDuplicates(["store", "date"])
-        .join(last, "store")
-        .filter(F.col("date") > F.col("last_date"))
-        .select("store", "date", "is_holiday", F.weekofyear("date").alias("week"))
-    )
+    flags = features.select("store", "date", "is_holiday").dropDuplicates(["store", "date"])
+    if targets is None:
+        weeks = level.join(flags.join(last, "store").filter(F.col("date") > F.col("last_date")), "store")
+    else:
+        weeks = level.join(targets.select("store", "dept", "date"), ["store", "dept"]).join(flags, ["store", "date"], "left")
     grid = (
-        level.join(targets, "store")
+        weeks.withColumn("week", F.weekofyear("date"))
         .join(index, ["dept", "week"], "left")
         .join(uplift, "dept", "left")
     )
@@ -93,3 +100,24 @@ def forecast_sales(
     )
     forecast = F.col("level") * season * correction
     return grid.select("store", "dept", "date", "is_holiday", forecast.alias("forecast"))
+
+
+def backtest(sales: DataFrame, features: DataFrame, days: int = 91) -> DataFrame:
+    """Withhold the newest weeks, forecast them from the rest and set both side by side.
+
+    ``sales`` are delivered rows. Withheld are those dated less than ``days`` days before the latest
+    date; the model sees neither them nor their later restatements. One row per withheld current
+    sale: ``store, dept, date, weekly_sales``, its ``forecast`` (NULL without an earlier amount) and
+    ``last_year``, the amount of the same series 364 days earlier. An empty table gives no rows.
+    """
+    newest = sales.agg(F.max("date")).first()[0] or date.min + timedelta(days)
+    border = newest - timedelta(days)
+    current = stored(latest_sales_version(sales), "current-sales")
+    year_earlier = Window.partitionBy("store", "dept").orderBy(days_since_epoch("date")).rangeBetween(-364, -364)
+    compared = current.withColumn("last_year", F.max("weekly_sales").over(year_earlier))
+    withheld = compared.filter(F.col("date") > F.lit(border))
+    forecasts = forecast_sales(current, features, border, targets=withheld)
+    amount = lambda name: F.col(name).cast("double").alias(name)
+    return withheld.join(forecasts.select("store", "dept", "date", "forecast"), ["store", "dept", "date"], "left").select(
+        "store", "dept", "date", amount("weekly_sales"), "forecast", amount("last_year")
+    )

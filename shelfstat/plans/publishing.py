@@ -188,14 +188,20 @@ def publish_report(
     return written
 
 
-def run_report_job(spark: SparkSession, name: str, root: str, out_root: str) -> DataFrame:
-    """Run one report job from the sources under ``root``; return its manifest rows."""
-    records = publish_report(spark, JOBS_BY_NAME[name], Sources.read(spark, root), out_root)
-    if name in THRESHOLD_FOLLOW_UPS:
-        for follow_up, result in threshold_follow_ups(spark, name, out_root).items():
+def publish_with_thresholds(spark: SparkSession, job: ReportJob, sources: Sources, out_root: str) -> list[tuple[str, str, int]]:
+    """Publish a report and all its follow-ups, those above a threshold included."""
+    records = publish_report(spark, job, sources, out_root)
+    if job.name in THRESHOLD_FOLLOW_UPS:
+        for follow_up, result in threshold_follow_ups(spark, job.name, out_root).items():
             with cached(result):
                 sink_csv(result, f"{out_root.rstrip('/')}/{follow_up}/csv")
                 records.append((follow_up, "csv", result.count()))
+    return records
+
+
+def run_report_job(spark: SparkSession, name: str, root: str, out_root: str) -> DataFrame:
+    """Run one report job from the sources under ``root``; return its manifest rows."""
+    records = publish_with_thresholds(spark, JOBS_BY_NAME[name], Sources.read(spark, root), out_root)
     return spark.createDataFrame(records, MANIFEST_COLUMNS)
 
 
@@ -271,17 +277,30 @@ def publish_all_reports(spark: SparkSession, root: str, out_root: str | None = N
     finished.
     """
     out_root = out_root or new_work_dir(spark, "published-reports")
+    return publish_sources(spark, Sources.read(spark, root), out_root)
+
+
+def publish_sources(
+    spark: SparkSession,
+    sources: Sources,
+    out_root: str,
+    publish: Callable[[SparkSession, ReportJob, Sources, str], list[tuple[str, str, int]]] | None = None,
+) -> DataFrame:
+    """Run all report jobs on typed sources into ``out_root``; return the manifest.
+
+    ``publish`` writes one job's outputs, by default ``publish_report``.
+    """
+    publish = publish or publish_report
     sink_parquet(spark.createDataFrame([], MANIFEST_COLUMNS).coalesce(1), f"{out_root.rstrip('/')}/_manifest")
-    sources = Sources.read(spark, root)
     records: list[tuple[str, str, int]] = []
     # Most reports need no departments, so they share one sum per store, week and holiday flag.
     with cached(total_by(sources.sales, ["store", "date", "is_holiday"], "weekly_sales", "weekly_sales")) as weekly:
         summed = replace(sources, sales=weekly)
         for job in REPORT_JOBS:
-            records += publish_report(spark, job, sources if job.by_department else summed, out_root)
+            records += publish(spark, job, sources if job.by_department else summed, out_root)
     manifest = spark.createDataFrame(records, MANIFEST_COLUMNS)
     sink_parquet(manifest.coalesce(1), f"{out_root.rstrip('/')}/_manifest")
-    return spark.read.parquet(f"{out_root.rstrip('/')}/_manifest").orderBy("report", "layout")
+    return published_manifest(spark, out_root).orderBy("report", "layout")
 
 
 def published_manifest(spark: SparkSession, out_root: str) -> DataFrame:

@@ -19,6 +19,7 @@ Parquet scan read only the columns a query uses.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,19 +126,23 @@ def scan_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     its own header, so files of one folder may order their columns differently.
     """
     reader = spark.read.option("header", True).option("inferSchema", False)
-    files = [row["path"] for row in spark.read.format("binaryFile").load(path).select("path").collect()]
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(files):
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
-    if not files:
-        raise ValueError(f"CSV source {path} holds no file")
+    # One job finds the first line of every file; files with the same one are read together.
+    about = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "file_block_start")]
+    lines = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("place"), *about)
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    by_header: dict[str, list[str]] = {}
+    for row in first.collect():
+        by_header.setdefault(row["header"], []).append(unquote(row["file_path"]))
+    if not by_header:
+        raise ValueError(f"CSV source {path} holds no line")
     parts = []
-    for header, same in by_header.items():
-        by_key = {_header_key(c): c for c in header}
+    for _, files in sorted(by_header.items()):
+        rows = reader.csv(files)
+        by_key = {_header_key(c): c for c in rows.columns}
         missing = [c for c in columns if _header_key(c) not in by_key]
         if missing:
-            raise ValueError(f"CSV source {same[0]} lacks columns {missing}")
-        parts.append(reader.csv(same).select(*[F.col(f"`{by_key[_header_key(c)]}`").alias(c) for c in columns]))
+            raise ValueError(f"CSV source {files[0]} lacks columns {missing}")
+        parts.append(rows.select(*[F.col(f"`{by_key[_header_key(c)]}`").alias(c) for c in columns]))
     return reduce(DataFrame.union, parts)
 
 
