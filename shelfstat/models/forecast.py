@@ -2,11 +2,12 @@
 
 Method (level x seasonal index, with a holiday correction):
 
-* seasonal index: for each department and week of the year, the mean over all
-  stores and years of a week's sales divided by its series' mean; pooling over
+* seasonal index: for each department and week of the year, the median over all
+  stores and years of a week's sales divided by its series' median; pooling over
   stores keeps the index stable where a single series is noisy;
-* level: the series' own latest weeks (up to ``recent_weeks``) divided by their
-  seasonal index, averaged, so a series that stopped selling is forecast too;
+* level: the median of the series' own latest weeks (up to ``recent_weeks``), each
+  divided by its seasonal index, so a series that stopped selling is forecast too
+  and single extreme weeks don't count;
 * holiday: when a target week's holiday flag (from the store features)
   disagrees with how that week of the year was usually flagged in history, the
   department's holiday uplift (mean holiday week over mean other week) is
@@ -37,7 +38,7 @@ def forecast_sales(
     current: DataFrame,
     features: DataFrame,
     cutoff=None,
-    recent_weeks: int = 8,
+    recent_weeks: int = 26,
     targets: DataFrame | None = None,
 ) -> DataFrame:
     """``store, dept, date, is_holiday, forecast`` for every target week of every series.
@@ -55,13 +56,14 @@ def forecast_sales(
         F.weekofyear("date").alias("week"), F.col("weekly_sales").cast("double").alias("y"),
     )
 
-    series_mean = hist.groupBy("store", "dept").agg(F.avg("y").alias("series_mean"))
+    # A series has at most one row per week; an index pools all stores, so its median is a sketch.
+    usual = hist.groupBy("store", "dept").agg(F.median("y").alias("usual"))
     index = (
-        hist.join(series_mean, ["store", "dept"])
-        .withColumn("ratio", safe_ratio("y", "series_mean"))
+        hist.join(usual.filter(F.col("usual") > 0), ["store", "dept"])
+        .withColumn("ratio", F.col("y") / F.col("usual"))
         .groupBy("dept", "week")
         .agg(
-            F.avg("ratio").alias("season"),
+            F.percentile_approx("ratio", 0.5).alias("season"),
             F.avg(F.col("is_holiday").cast("double")).alias("holiday_share"),
         )
     )
@@ -74,7 +76,7 @@ def forecast_sales(
         .filter(F.col("age") <= recent_weeks)
         .join(index, ["dept", "week"], "left")
         .groupBy("store", "dept")
-        .agg(F.avg(F.col("y") / season).alias("level"))
+        .agg(F.median(F.col("y") / season).alias("level"))
     )
 
     holiday = F.when(F.col("is_holiday"), F.col("y"))
@@ -110,7 +112,7 @@ def backtest(sales: DataFrame, features: DataFrame, days: int = 91) -> DataFrame
     sale: ``store, dept, date, weekly_sales``, its ``forecast`` (NULL without an earlier amount) and
     ``last_year``, the amount of the same series 364 days earlier. An empty table gives no rows.
     """
-    newest = sales.agg(F.max("date")).first()[0] or date.min + timedelta(days)
+    newest = sales.agg(F.max("date")).first()[0] or date(1970, 1, 1)
     border = newest - timedelta(days)
     current = stored(latest_sales_version(sales), "current-sales")
     year_earlier = Window.partitionBy("store", "dept").orderBy(days_since_epoch("date")).rangeBetween(-364, -364)
