@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.plans.publishing import REPORT_JOBS, Sources, publish_sources, publish_with_thresholds
+from shelfstat.plans.publishing import JOBS_BY_NAME, Sources, publish_sources, publish_with_thresholds
 from shelfstat.sinks.writers import sink_parquet
 from shelfstat.sources.readers import (
     FEATURE_COLUMNS,
@@ -34,8 +35,8 @@ REPORT_KEYS = {
 }
 
 
-def published_values(spark: SparkSession, out_root: str) -> DataFrame:
-    """The values of all eleven published reports as one table, a row per report row and measure."""
+def published_values(spark: SparkSession, out_root: str, reports: Sequence[str] = tuple(JOBS_BY_NAME)) -> DataFrame:
+    """The values of published reports as one table, a row per report row and measure."""
 
     def values(job) -> DataFrame:
         report = spark.read.parquet(f"{out_root.rstrip('/')}/{job.name}/parquet")
@@ -44,7 +45,7 @@ def published_values(spark: SparkSession, out_root: str) -> DataFrame:
         each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
         return report.select(F.lit(job.name).alias("report"), *keys, F.inline(each))
 
-    return reduce(DataFrame.unionByName, map(values, REPORT_JOBS))
+    return reduce(DataFrame.unionByName, [values(JOBS_BY_NAME[name]) for name in reports])
 
 
 def publish_reports_from_csv(
