@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from shelfstat.plans.csv_reports import publish_reports_from_csv
 from shelfstat.plans.publishing import publish_all_reports, published_manifest
-from shelfstat.streaming import jobs
+from shelfstat.streaming import closing, jobs
 
 STREAMS = {
     "ingest-lines": jobs.run_ingest_sales_lines,
@@ -25,6 +25,7 @@ STREAMS = {
     "latest-sales": jobs.run_latest_sales,
     "store-holiday-totals": jobs.run_store_holiday_totals,
     "weekly-totals": jobs.run_weekly_totals_with_lateness,
+    "close-weeks": closing.run_close_department_weeks,
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.plans.loading_queries import INGEST_SALES_LINES_SQL, LATEST_SALES_VERSION_SQL
 from shelfstat.plans.report_queries import STORE_HOLIDAY_SQL
-from shelfstat.streaming import jobs
+from shelfstat.streaming import closing, jobs
 from shelfstat.tables import SALES, SALES_LINES, table_path
 from shelfstat.workspace import new_work_dir
 
@@ -59,6 +59,12 @@ def stream_weekly_totals_with_lateness(spark: SparkSession, root: str) -> DataFr
     return jobs.weekly_totals_result(spark, out)
 
 
+def stream_close_department_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Closed and missing weeks of every store and department, from the closing stream."""
+    out = _run(spark, closing.run_close_department_weeks, root, SALES, "stream-close-weeks")
+    return closing.closed_department_weeks(spark, out)
+
+
 STREAM_INGEST_SALES_LINES_SQL = INGEST_SALES_LINES_SQL
 STREAM_DEDUP_SALES_SQL = "SELECT DISTINCT store, dept, date, weekly_sales, is_holiday, received_at FROM weekly_dept_sales"
 STREAM_LATEST_SALES_SQL = LATEST_SALES_VERSION_SQL
@@ -70,3 +76,14 @@ SELECT date, CAST(SUM(weekly_sales) FILTER (WHERE accepted) AS DOUBLE) AS total_
        COUNT(*) FILTER (WHERE accepted) AS accepted_rows, COUNT(*) FILTER (WHERE NOT accepted) AS late_rows
 FROM a GROUP BY date
 """
+STREAM_CLOSE_DEPARTMENT_WEEKS_SQL = """
+WITH d AS (SELECT DISTINCT store, dept, date, received_at, weekly_sales,
+             epoch(received_at) < epoch(CAST(date AS TIMESTAMP)) + 28 * 86400 AS accepted FROM weekly_dept_sales),
+due AS (SELECT store, dept, date FROM d UNION SELECT store, dept, date + 7 FROM d WHERE accepted),
+a AS (SELECT * FROM d WHERE accepted QUALIFY row_number() OVER (PARTITION BY store, dept, date ORDER BY received_at DESC) = 1),
+l AS (SELECT store, dept, date, COUNT(*) AS n FROM d WHERE NOT accepted GROUP BY store, dept, date)
+SELECT due.store, due.dept, due.date, CASE WHEN a.store IS NULL THEN 'missing' ELSE 'closed' END AS status,
+       a.weekly_sales, COALESCE(l.n, 0) AS late_rows
+FROM due LEFT JOIN a USING (store, dept, date) LEFT JOIN l USING (store, dept, date)
+WHERE epoch(CAST(due.date AS TIMESTAMP)) + 28 * 86400 <= (SELECT MAX(epoch(received_at)) FROM weekly_dept_sales)
+"""
