@@ -52,33 +52,26 @@ def _rare_first(tokens: Column, classes: Column) -> Column:
 
 
 def _parity(tokens: Column) -> Column:
-    """128 bits in a struct of two numbers, each bit telling if an odd number of tokens hash to it."""
-    number = lambda i: F.lit(i).cast("bigint")
-
-    def word(i: int) -> Column:
-        flipped = lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", number(1), t.bitwiseAND(63).cast("int")))
-        return F.aggregate(
-            tokens, number(0), lambda bits, t: F.when(t.bitwiseAND(64) == 64 * i, flipped(bits, t)).otherwise(bits)
-        )
-
-    return F.struct(*[word(i).alias(f"bits{i}") for i in range(2)])
+    """64 bits in one number, each telling if an odd number of tokens hash to it."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    flip = lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int")))
+    return F.aggregate(tokens, none, flip)
 
 
 def _may_match(a: str, b: str, similarity: int) -> Column:
-    """Whether the lengths and parity bits of two lines leave room for the similarity.
+    """Whether lengths, parity bits and the places of a common token leave room for the similarity.
 
-    Similar lines differ in few tokens, and parity bits differ in no more places than tokens do.
+    ``a`` and ``b`` are what the column names of the two lines begin with. Similar lines differ in few
+    tokens, and parity bits differ in no more places than tokens do. Besides the common token, the
+    lines can only share tokens that both have before it, or both behind it.
     """
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    bits = [F.bit_count(F.col(f"{a}.parity.bits{i}").bitwiseXOR(F.col(f"{b}.parity.bits{i}"))) for i in range(2)]
-    differ = F.greatest(F.abs(n - m), bits[0] + bits[1])
-    return (100 + similarity) * differ <= (100 - similarity) * (n + m)
-
-
-def _may_share(a: str, b: str, similarity: int) -> Column:
-    """Whether the places of a common token leave room for enough others before and behind it."""
-    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
-    return (100 + similarity) * (F.least(i, j) + F.least(n - i, m - j)) >= similarity * (n + m)
+    n, m, i, j = F.col(f"{a}n"), F.col(f"{b}n"), F.col(f"{a}at"), F.col(f"{b}at")
+    bits = F.bit_count(F.col(f"{a}parity").bitwiseXOR(F.col(f"{b}parity")))
+    differ = F.greatest(F.abs(n - m), bits)
+    shared = F.least(i, j) + F.least(n - i, m - j)
+    return ((100 + similarity) * differ <= (100 - similarity) * (n + m)) & (
+        (100 + similarity) * shared >= similarity * (n + m)
+    )
 
 
 def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -148,27 +141,24 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
     equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier")
     # A line can only resemble one with other words if a single word more leaves them similar.
     varied = lines.where(100 * F.col("n") >= similarity * (F.col("n") + 1))
-    # The lines that share a token, each with the first of them if the two may be similar.
+    # The lines that share a token, each with the first of them if the two may be similar. This is
+    # the largest shuffle, so its rows are flat and hold numbers only.
     of_token = Window.partitionBy("token")
-    holder = F.struct("place", "n", "parity", "at")
+    in_order = of_token.orderBy("doc", "line")
+    traits = ["doc", "line", "n", "at", "parity"]
     (
         varied.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
-        .select("place", "n", "parity", F.posexplode("prefix").alias("at", "token"))
-        .select("token", holder.alias("line"))
-        .select("*", F.min("line").over(of_token).alias("first"), F.count("*").over(of_token).alias("holders"))
+        .select("place.*", "n", "parity", F.posexplode("prefix").alias("at", "token"))
+        .withColumn("holders", F.count("*").over(of_token))
         .where("holders > 1")
-        .withColumn(
-            "first",
-            F.when(
-                (F.col("first.place") < F.col("line.place"))
-                & _may_share("line", "first", similarity)
-                & _may_match("line", "first", similarity),
-                F.col("first.place"),
-            ),
-        )
+        .withColumns({f"first_{c}": F.first(c).over(in_order) for c in traits})
+        .withColumn("meets", (F.row_number().over(in_order) > 1) & _may_match("", "first_", similarity))
+        .select("token", *traits, "holders", *[F.when(F.col("meets"), F.col(f"first_{c}")).alias(f"first_{c}") for c in ("doc", "line")])
         .write.parquet(folders[1])
     )
-    shared = spark.read.parquet(folders[1])
+    shared = spark.read.parquet(folders[1]).withColumns(
+        {"place": F.struct("doc", "line"), "first": F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line"))}
+    )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().checkpoint()
@@ -179,21 +169,20 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
         return _confirmed(pairs, spark.read.parquet(folder), similarity).checkpoint()
 
     # Of two holders, the later one has met the first already.
-    crowded = shared.where("holders > 2").select("token", "line.*")
+    crowded = shared.where("holders > 2").select("token", "place", "n", "at", "parity")
 
     def with_all_earlier(rows: DataFrame) -> DataFrame:
         meets = (
             (F.col("a.token") == F.col("b.token"))
             & (F.col("b.place") < F.col("a.place"))
-            & _may_share("a", "b", similarity)
-            & _may_match("a", "b", similarity)
+            & _may_match("a.", "b.", similarity)
         )
         met = rows.alias("a").join(crowded.alias("b"), meets)
         return met.select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
 
     # Most repeats resemble the first line that has a token. Only lines for which that can be
     # ruled out, and later those for which it proves wrong, meet all earlier lines.
-    with_first = shared.where("first IS NOT NULL").select(F.col("line.place").alias("later"), F.col("first").alias("earlier"))
+    with_first = shared.where("first_doc IS NOT NULL").select(F.col("place").alias("later"), F.col("first").alias("earlier"))
     with_first = with_first.distinct().checkpoint()
     likely = with_first.select(F.col("later").alias("place")).distinct()
     found = confirmed(with_first.union(with_all_earlier(crowded.join(likely, "place", "left_anti"))))
