@@ -250,30 +250,12 @@ def find_leaks(
     return found.withColumnsRenamed({"key": key, "item": item})
 
 
-def _telling(docs: DataFrame, texts: list[str | None], search: Search, text: str) -> list[str | None]:
-    """The items without short ones that are common phrases: in several documents and over one in 1,000."""
-    sizes = np.diff(word_hashes(pa.array(texts, pa.string()))[1])
-    short = {item for item, size in zip(texts, sizes) if 0 < size < search.least_words}
-    if not short:
-        return texts
-    items = docs.sparkSession.createDataFrame([(item,) for item in short], "item string")
-    read = docs.select(F.lit(0).alias("key"), F.col(text).alias("text"))
-    holders = find_leaks(read, items, search, "key", "text", "item", "item").groupBy("item").count()
-    most = max(1, docs.count() // 1000)
-    common = {r["item"] for r in holders.where(F.col("count") > most).collect()}
-    return [item for item in texts if item not in common]
-
-
 def drop_leaking_documents(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search(), text: str = "text", item_text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, that hold no passage of a benchmark item.
-
-    Short items that are common phrases drop no document; ``find_leaks`` reports them.
-    """
-    position, whole = docs.columns.index(text), docs
+    """The rows of ``docs``, columns unchanged, that hold no passage of a benchmark item, however short."""
+    position = docs.columns.index(text)
     for _, texts in _blocks(benchmark, item_text, item_text):
-        texts = _telling(whole, texts, search, text)
 
         def keep(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
             items = Items(texts, search)

@@ -152,7 +152,7 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
         .withColumn("holders", F.count("*").over(of_token))
         .where("holders > 1")
         .withColumns({f"first_{c}": F.first(c).over(in_order) for c in traits})
-        .withColumn("meets", (F.row_number().over(in_order) > 1) & _may_match("", "first_", similarity))
+        .withColumn("meets", (F.struct("doc", "line") > F.struct("first_doc", "first_line")) & _may_match("", "first_", similarity))
         .select("token", *traits, "holders", *[F.when(F.col("meets"), F.col(f"first_{c}")).alias(f"first_{c}") for c in ("doc", "line")])
         .write.parquet(folders[1])
     )

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.expressions import let, words_of
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for it with as was on be by "
-    "der die das und in zu den mit von für ist nicht ein eine "
-    "le la les de des et en un une est que pour dans "
-    "el los las y con por para del una es"
-).split()
+# Frequent function words by language. Other languages are not judged by such words.
+STOP_WORDS = {
+    "en": "the of and to in is that for it with as was on be by",
+    "de": "der die das und in zu den mit von für ist nicht ein eine",
+    "fr": "le la les de des et en un une est que pour dans",
+    "es": "el los las y con por para del una es",
+    "it": "il lo gli di che è per con non una del della nel sono",
+    "pt": "o os as do da em um uma para com não que se na",
+    "nl": "de het een en van ik te dat niet op met voor zijn",
+    "ru": "и в не на я что он с как это по но из у за",
+}
 
 
 @dataclass(frozen=True)
@@ -105,15 +109,18 @@ def _verdict(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
 
 
-def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", lang: str = "lang") -> DataFrame:
     """Measure every text and list the rules it breaks.
 
     Returns the input row as the struct ``row``, the measures, and ``broken_rules``, so
     input columns of any name stay apart from the measures. NULL and empty texts have no
     words: all their measures are 0, which breaks the rules with a lower limit. Repeated
-    rows are scored alike, each for itself.
+    rows are scored alike, each for itself. If there is a column ``lang``, texts in a language without
+    a list of stop words have no ``stop_word_ratio`` and break no rule on it.
     """
-    stops = [form for w in STOP_WORDS for form in (w, w.capitalize(), w.upper())]
+    words = {word for listed in STOP_WORDS.values() for word in listed.split()}
+    stops = sorted({form for w in words for form in (w, w.capitalize(), w.upper())})
+    listed = F.coalesce(F.col(f"row.{lang}").isin(list(STOP_WORDS)), F.lit(True)) if lang in docs.columns else F.lit(True)
     whole = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
         F.struct("*").alias("row"),
@@ -137,7 +144,7 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
         _ratio("word_chars", "n_words").alias("mean_word_length"),
         _ratio("n_symbols", "n_words").alias("symbol_ratio"),
         _ratio("n_exclamations", "n_words").alias("exclamation_ratio"),
-        _ratio("n_stop_words", "n_words").alias("stop_word_ratio"),
+        F.when(listed, _ratio("n_stop_words", "n_words")).alias("stop_word_ratio"),
         _ratio("n_dup_lines", "n_lines").alias("duplicate_line_ratio"),
         _ratio("n_repeat_words", "n_words").alias("repeat_word_ratio"),
     ).withColumn("broken_rules", _verdict(rules))
@@ -153,7 +160,7 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: st
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     base = [rule.name for rule in BASE_RULES]
     return score_quality(docs).select(
         "row.doc_id",

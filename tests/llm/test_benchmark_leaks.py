@@ -77,7 +77,7 @@ def test_filter_keeps_columns_clean_rows_and_odd_texts(spark):
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, ""), (9, "clean text")], "item_id long, text string")
     kept = drop_leaking_documents(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:3], key=str)
     found = find_leaks(docs, benchmark).select("doc_id", "item_id", "distance").collect()
     assert sorted(map(tuple, found)) == [(1, 7, 0), (4, 9, 0), (4, 9, 0)]
     assert find_leaks(docs.limit(0), benchmark).count() == 0
@@ -85,13 +85,20 @@ def test_filter_keeps_columns_clean_rows_and_odd_texts(spark):
     assert drop_leaking_documents(docs, benchmark.limit(0)).count() == 5
 
 
-def test_short_items_are_found_word_for_word_and_drop_documents_unless_common(spark):
+def test_short_items_are_found_word_for_word_and_drop_documents(spark):
     rows = [(1, "so who wrote the old song then"), (2, "who wrote the"), (3, "old song of course"), (4, "of course")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     benchmark = spark.createDataFrame([(7, "who wrote the old song"), (8, "of course")], "item_id long, text string")
     found = find_leaks(docs, benchmark).collect()
     assert sorted(map(tuple, found)) == [(1, 7, 0, 1), (3, 8, 0, 2), (4, 8, 0, 0)]
-    assert sorted(r.doc_id for r in drop_leaking_documents(docs, benchmark).collect()) == [2, 3, 4]
+    assert sorted(r.doc_id for r in drop_leaking_documents(docs, benchmark).collect()) == [2]
+
+
+def test_few_leaking_documents_among_many_are_dropped(spark):
+    rows = [(i, "who wrote the old song" if i in (3, 77) else f"document number {i}") for i in range(500)]
+    benchmark = spark.createDataFrame([(7, "who wrote the old song")], "item_id long, text string")
+    kept = drop_leaking_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {r.doc_id for r in kept.collect()} == set(range(500)) - {3, 77}
 
 
 def test_passages_do_not_cross_documents_and_very_long_texts_are_read_whole(spark):

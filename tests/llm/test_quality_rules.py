@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shelfstat.llm.quality_rules import Rule, document_quality, keep_good_documents, score_quality
+from shelfstat.llm.quality_rules import RULES, Rule, document_quality, keep_good_documents, score_quality
 from tests.conftest import sf_dir
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -83,3 +83,16 @@ def test_empty_table_and_empty_rule_table(spark):
     one = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert keep_good_documents(one, rules=()).count() == 1
     assert keep_good_documents(one, rules=(Rule("long", "n_words", high=3),)).count() == 1
+
+
+def test_ordinary_prose_in_other_languages_is_kept(spark):
+    # Made-up prose. Finnish has no list of stop words, so only its language tells that it needs none.
+    russian = "Утром он вышел из дома и пошёл по улице, но не знал, что на площади уже собрались люди. "
+    italian = "La mattina il vecchio pescatore usciva con la barca per vedere il sole che nasceva sul mare. "
+    finnish = "Aamulla vanha kalastaja lähti veneellään järvelle katsomaan auringonnousua kylän yllä hiljaa. "
+    more = " ".join(f"{word}{i}" for i in range(8) for word in ("слово", "parola", "sana"))
+    texts = [(russian, None), (italian, "it"), (finnish, "fi"), (finnish, None)]
+    rows = [(i, " ".join(f"{text} {n}" for n in range(4)) + more, lang) for i, (text, lang) in enumerate(texts)]
+    rules = [rule for rule in RULES if rule.name == "few_stop_words"]
+    kept = keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rules)
+    assert [r.doc_id for r in kept.collect()] == [0, 1, 2]
