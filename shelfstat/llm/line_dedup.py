@@ -9,6 +9,8 @@ on the whole sets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from shelfstat.workspace import checkpoint_root, new_work_dir, remove_work_dir
 # Tokens are counted in this many buckets, so the table of frequencies is of fixed size.
 _BUCKETS = 1 << 18
 
+# Lines are joined on one slice of the tokens after the other; a slice's shuffle files go before the next one begins.
+_SLICES = 4
+
 
 def _tokens(line: Column) -> Column:
     """Hashes of the words of a line."""
@@ -85,6 +90,10 @@ def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc", "line").alias("place"), F.array_distinct(_tokens(F.col("value"))).alias("tokens"))
 
 
+def _slices(tokens: DataFrame) -> list[DataFrame]:
+    return [tokens.where(F.pmod("token", F.lit(_SLICES)) == part) for part in range(_SLICES)]
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs of places ``later`` and ``earlier`` whose lines are similar enough."""
     both = (
@@ -122,7 +131,7 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
         F.struct("doc", "line").alias("place"), "tokens"
     )
     size = F.size("tokens")
-    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "shared-line-tokens")]
+    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "distinct-lines", "shared-line-tokens")]
     tokens.where(size > 0).select(
         "place",
         F.xxhash64("tokens").alias("content"),
@@ -138,25 +147,31 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
 
     # Equal lines are one from here on, at their first place.
     firsts = lines.groupBy("content").agg(F.min("place").alias("earlier"))
-    equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier")
+    equal = lines.join(firsts, "content").where("place != earlier").select(F.col("place").alias("later"), "earlier").checkpoint()
     # A line can only resemble one with other words if a single word more leaves them similar.
     varied = lines.where(100 * F.col("n") >= similarity * (F.col("n") + 1))
+    varied.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi").select(
+        "place", "n", "parity", "prefix"
+    ).write.parquet(folders[1])
+    remove_work_dir(spark, folders.pop(0))
     # The lines that share a token, each with the first of them if the two may be similar. This is
     # the largest shuffle, so its rows are flat and hold numbers only.
     of_token = Window.partitionBy("token")
     in_order = of_token.orderBy("doc", "line")
     traits = ["doc", "line", "n", "at", "parity"]
-    (
-        varied.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi")
-        .select("place.*", "n", "parity", F.posexplode("prefix").alias("at", "token"))
-        .withColumn("holders", F.count("*").over(of_token))
-        .where("holders > 1")
-        .withColumns({f"first_{c}": F.first(c).over(in_order) for c in traits})
-        .withColumn("meets", (F.struct("doc", "line") > F.struct("first_doc", "first_line")) & _may_match("", "first_", similarity))
-        .select("token", *traits, "holders", *[F.when(F.col("meets"), F.col(f"first_{c}")).alias(f"first_{c}") for c in ("doc", "line")])
-        .write.parquet(folders[1])
-    )
-    shared = spark.read.parquet(folders[1]).withColumns(
+    later = F.struct("doc", "line") > F.struct("first_doc", "first_line")
+    for part in _slices(spark.read.parquet(folders[0]).select("place.*", "n", "parity", F.posexplode("prefix").alias("at", "token"))):
+        (
+            part.withColumn("holders", F.count("*").over(of_token))
+            .where("holders > 1")
+            .withColumns({f"first_{c}": F.first(c).over(in_order) for c in traits})
+            .withColumn("meets", later & _may_match("", "first_", similarity))
+            .select("token", *traits, "holders", *[F.when(F.col("meets"), F.col(f"first_{c}")).alias(f"first_{c}") for c in ("doc", "line")])
+            .write.mode("append")
+            .parquet(folders[1])
+        )
+    remove_work_dir(spark, folders.pop(0))
+    shared = spark.read.parquet(folders[0]).withColumns(
         {"place": F.struct("doc", "line"), "first": F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line"))}
     )
 
@@ -171,24 +186,29 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
     # Of two holders, the later one has met the first already.
     crowded = shared.where("holders > 2").select("token", "place", "n", "at", "parity")
 
-    def with_all_earlier(rows: DataFrame) -> DataFrame:
+    def with_all_earlier(choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         meets = (
             (F.col("a.token") == F.col("b.token"))
             & (F.col("b.place") < F.col("a.place"))
             & _may_match("a.", "b.", similarity)
         )
-        met = rows.alias("a").join(crowded.alias("b"), meets)
-        return met.select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
+        folder = new_work_dir(spark, "similar-lines")
+        folders.append(folder)
+        for part in _slices(crowded):
+            met = choose(part).alias("a").join(part.alias("b"), meets)
+            pairs = met.select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier")).distinct()
+            pairs.write.mode("append").parquet(folder)
+        return spark.read.parquet(folder)
 
     # Most repeats resemble the first line that has a token. Only lines for which that can be
     # ruled out, and later those for which it proves wrong, meet all earlier lines.
     with_first = shared.where("first_doc IS NOT NULL").select(F.col("place").alias("later"), F.col("first").alias("earlier"))
     with_first = with_first.distinct().checkpoint()
     likely = with_first.select(F.col("later").alias("place")).distinct()
-    found = confirmed(with_first.union(with_all_earlier(crowded.join(likely, "place", "left_anti"))))
+    found = confirmed(with_first.union(with_all_earlier(lambda rows: rows.join(likely, "place", "left_anti"))))
     settled = found.select(F.col("later").alias("place")).distinct()
     unsettled = likely.join(settled, "place", "left_anti")
-    found = found.union(confirmed(with_all_earlier(crowded.join(unsettled, "place", "left_semi")))).union(equal)
+    found = found.union(confirmed(with_all_earlier(lambda rows: rows.join(unsettled, "place", "left_semi")))).union(equal)
     result = found.groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
     for folder in folders:
         remove_work_dir(spark, folder)
