@@ -94,11 +94,13 @@ def _slices(tokens: DataFrame) -> list[DataFrame]:
     return [tokens.where(F.pmod("token", F.lit(_SLICES)) == part) for part in range(_SLICES)]
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of places ``later`` and ``earlier`` whose lines are similar enough."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int, part: int) -> DataFrame:
+    """The pairs of places ``later`` and ``earlier`` whose lines are similar enough; one slice of them."""
+    in_part = lambda place: F.pmod(F.xxhash64(place), F.lit(_SLICES)) == part
+    of_later = sets.where(in_part("place")).select(F.col("place").alias("later"), F.col("tokens").alias("a"))
     both = (
-        pairs.distinct()
-        .join(sets.select(F.col("place").alias("later"), F.col("tokens").alias("a")), "later")
+        pairs.where(in_part("later"))
+        .join(of_later, "later")
         .join(sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("b")), "earlier")
     )
     common = F.size(F.array_intersect("a", "b"))
@@ -181,7 +183,13 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
         folders.append(folder)
         places = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier"))
         _token_sets(docs, places.distinct()).write.parquet(folder)
-        return _confirmed(pairs, spark.read.parquet(folder), similarity).checkpoint()
+        sets = spark.read.parquet(folder)
+        folder = new_work_dir(spark, "confirmed-lines")
+        folders.append(folder)
+        # Pairs travel with the tokens of their later line, so they are confirmed in slices as well.
+        for part in range(_SLICES):
+            _confirmed(pairs, sets, similarity, part).write.mode("append").parquet(folder)
+        return spark.read.parquet(folder)
 
     # Of two holders, the later one has met the first already.
     crowded = shared.where("holders > 2").select("token", "place", "n", "at", "parity")
