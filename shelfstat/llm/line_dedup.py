@@ -9,21 +9,16 @@ on the whole sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfstat.llm.expressions import let, words_of
+from shelfstat.llm.expressions import WORD_GAP, let, words_of
 from shelfstat.llm.storage import brief_shuffles
 from shelfstat.workspace import checkpoint_root, new_work_dir, remove_work_dir
 
 # Tokens are counted in this many buckets, so the table of frequencies is of fixed size.
 _BUCKETS = 1 << 18
 
-# Lines are joined on one slice of the tokens after the other; a slice's shuffle files go before the next one begins.
-_SLICES = 4
-
 
 def _tokens(line: Column) -> Column:
     """Hashes of the words of a line."""
@@ -36,8 +31,9 @@ def _bucket(token: Column) -> Column:
 
 def _frequency_classes(docs: DataFrame) -> Column:
     """For every bucket of tokens, the binary logarithm of how often its tokens occur."""
-    # The outer form evaluates the tokens once; the plain one would also test beforehand if there are any.
-    tokens = docs.select(F.explode_outer(_tokens(F.col("text"))).alias("token")).where("token IS NOT NULL")
+    # The outer form splits the text once; the plain one would also test beforehand if there are any words.
+    words = docs.select(F.explode_outer(F.split("text", WORD_GAP)).alias("word")).where("word != ''")
+    tokens = words.select(F.xxhash64("word").alias("token"))
     classes = ["0"] * _BUCKETS
     for row in tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().collect():
         classes[row["bucket"]] = str(row["count"].bit_length())
@@ -56,11 +52,11 @@ def _rare_first(tokens: Column, classes: Column) -> Column:
     )
 
 
-def _parity(tokens: Column) -> Column:
-    """64 bits in one number, each telling if an odd number of tokens hash to it."""
-    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    flip = lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int")))
-    return F.aggregate(tokens, none, flip)
+def _parity(tokens: Column, half: int) -> Column:
+    """One half of 128 bits, each telling if an odd number of tokens hash to it."""
+    in_half = lambda t: F.shiftright(t, 6).bitwiseXOR(1 - half).bitwiseAND(1)
+    flip = lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", in_half(t), t.bitwiseAND(63).cast("int")))
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
 
 def _may_match(a: str, b: str, similarity: int) -> Column:
@@ -71,8 +67,8 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
     lines can only share tokens that both have before it, or both behind it.
     """
     n, m, i, j = F.col(f"{a}n"), F.col(f"{b}n"), F.col(f"{a}at"), F.col(f"{b}at")
-    bits = F.bit_count(F.col(f"{a}parity").bitwiseXOR(F.col(f"{b}parity")))
-    differ = F.greatest(F.abs(n - m), bits)
+    bits = [F.bit_count(F.col(f"{a}{half}").bitwiseXOR(F.col(f"{b}{half}"))) for half in ("parity0", "parity1")]
+    differ = F.greatest(F.abs(n - m), bits[0] + bits[1])
     shared = F.least(i, j) + F.least(n - i, m - j)
     return ((100 + similarity) * differ <= (100 - similarity) * (n + m)) & (
         (100 + similarity) * shared >= similarity * (n + m)
@@ -90,18 +86,10 @@ def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc", "line").alias("place"), F.array_distinct(_tokens(F.col("value"))).alias("tokens"))
 
 
-def _slices(tokens: DataFrame) -> list[DataFrame]:
-    return [tokens.where(F.pmod("token", F.lit(_SLICES)) == part) for part in range(_SLICES)]
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int, part: int) -> DataFrame:
-    """The pairs of places ``later`` and ``earlier`` whose lines are similar enough; one slice of them."""
-    in_part = lambda place: F.pmod(F.xxhash64(place), F.lit(_SLICES)) == part
-    of_later = sets.where(in_part("place")).select(F.col("place").alias("later"), F.col("tokens").alias("a"))
-    both = (
-        pairs.where(in_part("later"))
-        .join(of_later, "later")
-        .join(sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("b")), "earlier")
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of places ``later`` and ``earlier`` whose lines are similar enough."""
+    both = pairs.join(sets.select(F.col("place").alias("later"), F.col("tokens").alias("a")), "later").join(
+        sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("b")), "earlier"
     )
     common = F.size(F.array_intersect("a", "b"))
     counted = both.select("later", "earlier", common.alias("common"), (F.size("a") + F.size("b")).alias("sizes"))
@@ -133,12 +121,13 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
         F.struct("doc", "line").alias("place"), "tokens"
     )
     size = F.size("tokens")
-    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "distinct-lines", "shared-line-tokens")]
+    folders = [new_work_dir(spark, name) for name in ("line-prefixes", "distinct-lines")]
     tokens.where(size > 0).select(
         "place",
         F.xxhash64("tokens").alias("content"),
         size.alias("n"),
-        _parity(F.col("tokens")).alias("parity"),
+        _parity(F.col("tokens"), 0).alias("parity0"),
+        _parity(F.col("tokens"), 1).alias("parity1"),
         # Similar lines have one of these in common, wherever they differ.
         F.transform(
             F.slice("tokens", F.lit(1), size - F.ceil(size * similarity / F.lit(100)).cast("int") + 1),
@@ -153,70 +142,49 @@ def _repeated_lines(docs: DataFrame, similarity: int) -> DataFrame:
     # A line can only resemble one with other words if a single word more leaves them similar.
     varied = lines.where(100 * F.col("n") >= similarity * (F.col("n") + 1))
     varied.join(firsts.select(F.col("earlier").alias("place")), "place", "left_semi").select(
-        "place", "n", "parity", "prefix"
+        "place", "n", "parity0", "parity1", "prefix"
     ).write.parquet(folders[1])
     remove_work_dir(spark, folders.pop(0))
-    # The lines that share a token, each with the first of them if the two may be similar. This is
-    # the largest shuffle, so its rows are flat and hold numbers only.
-    of_token = Window.partitionBy("token")
-    in_order = of_token.orderBy("doc", "line")
-    traits = ["doc", "line", "n", "at", "parity"]
-    later = F.struct("doc", "line") > F.struct("first_doc", "first_line")
-    for part in _slices(spark.read.parquet(folders[0]).select("place.*", "n", "parity", F.posexplode("prefix").alias("at", "token"))):
-        (
-            part.withColumn("holders", F.count("*").over(of_token))
-            .where("holders > 1")
-            .withColumns({f"first_{c}": F.first(c).over(in_order) for c in traits})
-            .withColumn("meets", later & _may_match("", "first_", similarity))
-            .select("token", *traits, "holders", *[F.when(F.col("meets"), F.col(f"first_{c}")).alias(f"first_{c}") for c in ("doc", "line")])
-            .write.mode("append")
-            .parquet(folders[1])
-        )
-    remove_work_dir(spark, folders.pop(0))
-    shared = spark.read.parquet(folders[0]).withColumns(
-        {"place": F.struct("doc", "line"), "first": F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line"))}
+    traits = ["doc", "line", "n", "parity0", "parity1", "at"]
+    holders = spark.read.parquet(folders[0]).select("place.*", "*", F.posexplode("prefix").alias("at", "token"))
+    holders = holders.select("token", *traits)
+    place = lambda side: F.struct(f"{side}.doc", f"{side}.line")
+    candidates = lambda rows: rows.select(place("a").alias("later"), place("b").alias("earlier"))
+    # Told by plain columns, since this is asked for every two lines with a common token.
+    is_later = (F.col("a.doc") > F.col("b.doc")) | (
+        (F.col("a.doc") == F.col("b.doc")) & (F.col("a.line") > F.col("b.line"))
     )
+    meets = (F.col("a.token") == F.col("b.token")) & _may_match("a.", "b.", similarity) & is_later
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct().checkpoint()
         folder = new_work_dir(spark, "line-tokens")
-        folders.append(folder)
         places = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier"))
         _token_sets(docs, places.distinct()).write.parquet(folder)
-        sets = spark.read.parquet(folder)
-        folder = new_work_dir(spark, "confirmed-lines")
-        folders.append(folder)
-        # Pairs travel with the tokens of their later line, so they are confirmed in slices as well.
-        for part in range(_SLICES):
-            _confirmed(pairs, sets, similarity, part).write.mode("append").parquet(folder)
-        return spark.read.parquet(folder)
-
-    # Of two holders, the later one has met the first already.
-    crowded = shared.where("holders > 2").select("token", "place", "n", "at", "parity")
-
-    def with_all_earlier(choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        meets = (
-            (F.col("a.token") == F.col("b.token"))
-            & (F.col("b.place") < F.col("a.place"))
-            & _may_match("a.", "b.", similarity)
-        )
-        folder = new_work_dir(spark, "similar-lines")
-        folders.append(folder)
-        for part in _slices(crowded):
-            met = choose(part).alias("a").join(part.alias("b"), meets)
-            pairs = met.select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier")).distinct()
-            pairs.write.mode("append").parquet(folder)
-        return spark.read.parquet(folder)
-
-    # Most repeats resemble the first line that has a token. Only lines for which that can be
-    # ruled out, and later those for which it proves wrong, meet all earlier lines.
-    with_first = shared.where("first_doc IS NOT NULL").select(F.col("place").alias("later"), F.col("first").alias("earlier"))
-    with_first = with_first.distinct().checkpoint()
-    likely = with_first.select(F.col("later").alias("place")).distinct()
-    found = confirmed(with_first.union(with_all_earlier(lambda rows: rows.join(likely, "place", "left_anti"))))
-    settled = found.select(F.col("later").alias("place")).distinct()
-    unsettled = likely.join(settled, "place", "left_anti")
-    found = found.union(confirmed(with_all_earlier(lambda rows: rows.join(unsettled, "place", "left_semi")))).union(equal)
+        found = _confirmed(pairs, spark.read.parquet(folder), similarity).checkpoint()
+        remove_work_dir(spark, folder)
+        return found
+
+    # Most repeats resemble the first line that has a token, so a line that may do so meets no other one
+    # there. All variants of a line thus give one pair each and not all pairs. Both sides of the join and
+    # the search for the first line use the same shuffle.
+    in_order = Window.partitionBy("token").orderBy("doc", "line")
+    ranked = holders.withColumns({f"first_{c}": F.first(c).over(in_order) for c in traits})
+    is_first = (F.col("doc") == F.col("first_doc")) & (F.col("line") == F.col("first_line"))
+    ranked = ranked.select(
+        *holders.columns,
+        is_first.alias("is_first"),
+        (~is_first & _may_match("", "first_", similarity)).alias("near_first"),
+    )
+    met = ranked.alias("a").join(ranked.alias("b"), meets & (~F.col("a.near_first") | F.col("b.is_first")))
+    # One earlier line is enough for most lines; it is confirmed before any others are tried.
+    pairs = candidates(met).groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
+    found = confirmed(pairs)
+
+    # Lines for which that one proved too different meet all other earlier ones.
+    unsettled = pairs.join(found, "later", "left_anti")
+    again = holders.join(unsettled.select("later.*"), ["doc", "line"], "left_semi")
+    others = candidates(again.alias("a").join(holders.alias("b"), meets)).distinct().join(pairs, ["later", "earlier"], "left_anti")
+    found = found.union(confirmed(others.checkpoint())).union(equal)
     result = found.groupBy("later").agg(F.min("earlier").alias("earlier")).checkpoint()
     for folder in folders:
         remove_work_dir(spark, folder)
