@@ -145,7 +145,10 @@ def store_driver_correlations(spark: SparkSession, root: str) -> DataFrame:
         value = F.col(driver).cast("double")
         total = F.when(value.isNotNull(), F.col("total"))
         varied = (F.min(value) < F.max(value)) & (F.min(total) < F.max(total))
-        found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(total.cast("double"), value)))
+        # Unlike corr, this doesn't fail where a store's totals or drivers never vary.
+        amount = total.cast("double")
+        ratio = F.try_divide(F.covar_pop(amount, value), F.stddev_pop(amount) * F.stddev_pop(value))
+        found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
         return F.struct(
             F.lit(driver).alias("driver"), F.count(value).alias("weeks"), F.when(varied, found).alias("correlation")
         )

@@ -60,6 +60,20 @@ def test_openings_and_closures_do_not_move_growth(spark, scratch_dir):
         assert (row.comparable_stores, row.growth) == (1, pytest.approx(0.1))
 
 
+def test_stores_whose_sales_or_drivers_never_vary_have_no_correlation(spark, scratch_dir):
+    # Made-up stores: 1 sells the same amount every week, 2 has one temperature throughout.
+    _write(spark, scratch_dir, [(1, 1, w, 10) for w in range(3)] + [(2, 1, w, 10 + w) for w in range(3)])
+    schema = spark.read.parquet(f"{sf_dir('sf0.001')}/store_features.parquet").schema
+    weeks = [(s, dt.date(2021, 1, 1) + dt.timedelta(weeks=w), 5.0 + w * (s == 1), 2.5 + w) for s in (1, 2) for w in range(3)]
+    features = spark.createDataFrame(weeks, "store long, date date, temperature double, fuel_price double")
+    given = {"store", "date", "temperature", "fuel_price"}
+    columns = [(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    features.select(columns).write.parquet(f"{scratch_dir}/store_features.parquet")
+    found = {(r.store, r.driver): (r.weeks, r.correlation) for r in cq.store_driver_correlations(spark, scratch_dir).collect()}
+    assert found[1, "temperature"] == found[1, "fuel_price"] == found[2, "temperature"] == (3, None)
+    assert found[2, "fuel_price"] == (3, pytest.approx(1.0)) and found[2, "cpi"] == (0, None)
+
+
 def test_level_shift_ignores_scale_and_takes_the_earliest_of_equal_splits(spark, scratch_dir):
     # Stores 2 and 3 keep the median at 10; store 1 moves up once, store 4 is equally split twice.
     amounts = {1: [10, 10, 30, 30], 2: [10] * 4, 3: [10] * 4, 4: [1, 2, 1, None], 5: [10] * 4}
