@@ -46,6 +46,17 @@ def test_kmeans_assigns_each_store_to_its_nearest_centre(current):
         assert dist[c] <= min(dist.values()) + 1e-6
 
 
+def test_kmeans_settles_however_many_rounds_it_takes(spark):
+    # Made-up stores without any groups: the centres need about a hundred rounds.
+    amount = (F.pmod(F.xxhash64("store", "week"), F.lit(10000)) / 100 + 1).cast("decimal(18,2)")
+    weeks = spark.range(4000).select(F.col("id").alias("store"), F.explode(F.sequence(F.lit(0), F.lit(5))).alias("week"))
+    sales = weeks.select("store", F.date_add(F.lit(dt.date(2021, 1, 4)), F.col("week") * 7).alias("date"), amount.alias("weekly_sales"))
+    with pytest.raises(RuntimeError):
+        cluster_stores(sales, max_iter=50)
+    clusters = cluster_stores(sales).groupBy("cluster").count().collect()
+    assert {r.cluster for r in clusters} == {0, 1, 2, 3} and sum(r["count"] for r in clusters) == 4000
+
+
 def test_seasonal_index_is_a_fixed_point(spark, current):
     levels, season, rounds = fit_seasonal_index(spark, current, max_rounds=100, tol=1e-9)
     assert rounds < 100
