@@ -20,7 +20,7 @@ from shelfstat.operators.series import (
     rolling_sum_by_days,
     running_sum,
 )
-from shelfstat.operators.versions import latest_sales_version
+from shelfstat.operators.versions import current_sales
 from shelfstat.plans import reports as r
 from shelfstat.plans.typed_sql import LATEST_SALES_SQL, TYPED_FEATURES_SQL, TYPED_STORES_SQL
 from shelfstat.sources.readers import MARKDOWN_COLUMNS, read_features, read_sales, read_stores, typed_sales
@@ -28,7 +28,7 @@ from shelfstat.tables import SALES, read_table
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return latest_sales_version(read_sales(spark, root))
+    return current_sales(read_sales(spark, root))
 
 
 def _store_totals(current: DataFrame) -> DataFrame:

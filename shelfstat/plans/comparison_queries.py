@@ -14,7 +14,7 @@ from shelfstat.functions.calendar import days_since_epoch
 from shelfstat.models.observations import store_week_totals
 from shelfstat.operators.ranking import rank_within_groups
 from shelfstat.operators.relational import TOTAL
-from shelfstat.operators.versions import latest_sales_version
+from shelfstat.operators.versions import current_sales
 from shelfstat.plans.typed_sql import LATEST_SALES_SQL, TYPED_FEATURES_SQL
 from shelfstat.sources.readers import MARKDOWN_COLUMNS, read_features, read_sales
 
@@ -25,7 +25,7 @@ DRIVERS = ["temperature", "fuel_price", "cpi", "unemployment"]
 
 def _store_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Exact current totals per store and date; store-weeks with only NULL amounts have none."""
-    return store_week_totals(latest_sales_version(read_sales(spark, root))).withColumnRenamed("y", "total")
+    return store_week_totals(current_sales(read_sales(spark, root))).withColumnRenamed("y", "total")
 
 
 def _year_earlier(value: Column | str, *series: str) -> Column:
@@ -177,7 +177,7 @@ def markdown_effect_by_dept(spark: SparkSession, root: str) -> DataFrame:
     marked = F.array(*[F.col(c).isNotNull() for c in MARKDOWN_COLUMNS])
     features = _feature_weeks(spark, root).select("store", "date", marked.alias("now"))
     features = features.withColumn("then", _year_earlier("now", "store")).where(F.col("then").isNotNull())
-    sales = latest_sales_version(read_sales(spark, root)).where(F.col("weekly_sales").isNotNull())
+    sales = current_sales(read_sales(spark, root)).where(F.col("weekly_sales").isNotNull())
     sales = sales.select(
         "store", "dept", "date", "weekly_sales", _year_earlier("weekly_sales", "store", "dept").alias("prior")
     )

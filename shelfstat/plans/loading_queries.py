@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.functions.calendar import date_day, date_month, date_year
 from shelfstat.operators.relational import join_features_inner, join_features_left, join_stores
+from shelfstat.operators.versions import current_sales
 from shelfstat.operators.versions import exact_duplicate_sales as duplicate_rows
-from shelfstat.operators.versions import latest_sales_version as latest_rows
 from shelfstat.plans import reports as r
 from shelfstat.plans.typed_sql import LATEST_SALES_SQL, TYPED_FEATURES_SQL, TYPED_STORES_SQL
 from shelfstat.sources import sales_lines as lines
@@ -112,7 +112,7 @@ FROM weekly_dept_sales
 
 def latest_sales_version(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Write the current value of each store, department and week, the latest arrival, and return it."""
-    return stored(latest_rows(read_sales(spark, root)), "current-sales", table)
+    return stored(current_sales(read_sales(spark, root)), "current-sales", table)
 
 
 LATEST_SALES_VERSION_SQL = LATEST_SALES_SQL

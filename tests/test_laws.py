@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstat.operators.versions import latest_sales_version
+from shelfstat.operators.versions import current_sales, latest_sales_version
 from shelfstat.plans import analysis_queries as aq
 from shelfstat.plans import loading_queries as lq
 from shelfstat.plans import report_queries as rq
@@ -106,3 +106,18 @@ def test_complete_markdown_totals_are_never_null(spark, sf):
     df = rq.complete_markdown_year_report(spark, sf_dir(sf))
     cols = [f"total_markdown{i}" for i in range(1, 6)]
     assert df.filter(" OR ".join(f"{c} IS NULL" for c in cols)).count() == 0
+
+
+def test_current_sales_are_found_by_more_tasks_the_more_was_delivered(spark, scratch_dir):
+    # Made-up deliveries, in one file and in eight.
+    rows = spark.range(800).selectExpr(
+        "id AS store", "1 AS dept", "date'2021-01-01' AS date", "CAST(id AS decimal(18,2)) AS weekly_sales",
+        "false AS is_holiday", "timestamp'2021-01-04' AS received_at",
+    )
+    tasks = []
+    for files in (1, 8):
+        rows.repartition(files).write.parquet(f"{scratch_dir}/{files}/weekly_dept_sales.parquet")
+        current = current_sales(read_sales(spark, f"{scratch_dir}/{files}"))
+        assert current.count() == 800
+        tasks.append(current.rdd.getNumPartitions())
+    assert tasks[0] < tasks[1]
