@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfstat.operators.versions import latest_sales_version
+from shelfstat.operators.versions import current_sales, task_shares
 from shelfstat.plans.typed_sql import LATEST_SALES_SQL, TYPED_FEATURES_SQL, TYPED_STORES_SQL
 from shelfstat.sources.readers import (
     FEATURE_COLUMNS,
@@ -63,11 +63,12 @@ def build_sales_mart(
     """Write the mart and its two tables by store under ``out_root``; return the mart.
 
     The tables are also known by name, with ``prefix`` before it. A rerun replaces each of them whole.
-    ``buckets`` should let one bucket fit a task; by default there are as many as shuffle partitions.
+    ``buckets`` should let one bucket fit a task; by default their number grows with the deliveries.
     """
     out = (out_root or new_work_dir(spark, "sales-mart")).rstrip("/")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sales = latest_sales_version(read_sales(spark, root))
+    deliveries = read_sales(spark, root)
+    buckets = buckets or task_shares(deliveries)
+    sales = current_sales(deliveries)
     sales = store_by_store(sales, prefix + SALES_BY_STORE, f"{out}/{SALES_BY_STORE}", buckets)
     features = read_features(spark, root).dropDuplicates(["store", "date"])
     features = store_by_store(features, prefix + FEATURES_BY_STORE, f"{out}/{FEATURES_BY_STORE}", buckets)
