@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.arithmetic import exact_mean, safe_ratio
 from shelfstat.functions.calendar import days_since_epoch
-from shelfstat.operators.versions import latest_sales_version
+from shelfstat.operators.versions import current_sales
 from shelfstat.workspace import stored
 
 
@@ -114,7 +114,7 @@ def backtest(sales: DataFrame, features: DataFrame, days: int = 91) -> DataFrame
     """
     newest = sales.agg(F.max("date")).first()[0] or date(1970, 1, 1)
     border = newest - timedelta(days)
-    current = stored(latest_sales_version(sales), "current-sales")
+    current = stored(current_sales(sales), "current-sales")
     year_earlier = Window.partitionBy("store", "dept").orderBy(days_since_epoch("date")).rangeBetween(-364, -364)
     compared = current.withColumn("last_year", F.max("weekly_sales").over(year_earlier))
     withheld = compared.filter(F.col("date") > F.lit(border))
