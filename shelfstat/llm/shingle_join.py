@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfstat.llm.components import connected_components
 from shelfstat.llm.storage import brief_shuffles
 from shelfstat.llm.text_hashing import mix, shingle_sets
-from shelfstat.workspace import checkpoint_root, new_work_dir, remove_work_dir
+from shelfstat.workspace import checkpoint_root, new_work_dir, remove_work_dir, stored
 
 # Small sets can have all common shingles in parts that also hold a difference. Dealing them
 # several times, each time anew, makes that negligible; larger sets need it once.
@@ -91,16 +91,33 @@ _SKETCH = [f"bits{i}" for i in range(8)]
 _DIGEST = ["n_shingles", "high", "low"]
 
 
+def _parities(numbers: np.ndarray, bits: int) -> np.ndarray:
+    odd = np.bincount(numbers.astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _digest(shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
     """128 bits that tell a set from others, and its sketch."""
     scattered = mix(shingles)
     high, low = (x.sum(dtype=np.uint64).view(np.int64) for x in (scattered, mix(~shingles)))
-    odd = np.bincount((scattered >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-    return int(high), int(low), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return int(high), int(low), _parities(scattered >> np.uint64(55), 512)
+
+
+def _long_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch with about a bit per shingle for large sets, which fill the short one; else empty."""
+    if len(shingles) <= 512:
+        return np.zeros(0, np.int64)
+    bits = 1 << len(shingles).bit_length()
+    return _parities(mix(shingles) & np.uint64(bits - 1), bits)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *(len(x) for x in arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
 
 
 def _set_digests(docs: DataFrame, width: int) -> DataFrame:
-    """Size, digest and sketch of every text's set."""
+    """Size, digest and sketches of every text's set."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,11 +126,12 @@ def _set_digests(docs: DataFrame, width: int) -> DataFrame:
             sketches = np.array([d[2] for d in digests], np.int64).reshape(-1, len(_SKETCH))
             numbers = [[len(x) for x in sets], [d[0] for d in digests], [d[1] for d in digests], *sketches.T]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], *(pa.array(x, pa.int64()) for x in numbers)], ["doc", *_DIGEST, *_SKETCH]
+                [batch["doc"], *(pa.array(x, pa.int64()) for x in numbers), _lists([_long_sketch(x) for x in sets])],
+                ["doc", *_DIGEST, *_SKETCH, "long_sketch"],
             )
 
     columns = ", ".join(f"{name} long" for name in ("doc", *_DIGEST, *_SKETCH))
-    return docs.mapInArrow(digest, columns)
+    return docs.mapInArrow(digest, f"{columns}, long_sketch array<long>")
 
 
 def _keyed(docs: DataFrame, width: int, similarity: int) -> DataFrame:
@@ -150,10 +168,8 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             wanted = zip(batch["doc"].to_pylist(), batch["high"].to_pylist(), shingle_sets(batch["text"], width))
             found = [(doc, x.view(np.int64)) for doc, high, x in wanted if _digest(x)[0] == high]
-            offsets = np.cumsum([0, *(len(x) for _, x in found)], dtype=np.int32)
-            values = np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([pa.array([doc for doc, _ in found], pa.int64()), lists], ["node", "shingles"])
+            nodes = pa.array([doc for doc, _ in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([nodes, _lists([x for _, x in found])], ["node", "shingles"])
 
     return docs.mapInArrow(hashes, "node long, shingles array<long>")
 
@@ -164,15 +180,57 @@ def _may_link(similarity: int) -> Column:
     return (100 + similarity) * differ <= (100 - similarity) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
+def _folded(bits: Column) -> Column:
+    """The sketch that the same set has at half the length."""
+    half = (F.size(bits) / 2).cast("int")
+    return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _near(pairs: DataFrame, long_sketches: DataFrame, similarity: int) -> DataFrame:
+    """Nodes ``a`` and ``b`` whose sketches leave room for the similarity, each with the digest of its set.
+
+    Long sketches are compared where both have the same length or one has twice the other's.
+    """
+    names = [F.col(f"{side}.{name}").alias(alias) for side in "ab" for name, alias in (("node", side), ("high", f"high_{side}"))]
+    near = pairs.where(_may_link(similarity)).select(*names).distinct()
+    for side in "ab":
+        of_side = long_sketches.select(
+            F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("long_sketch").alias(f"bits_{side}")
+        )
+        near = near.join(of_side, side)
+    a, b = F.col("bits_a"), F.col("bits_b")
+    short_a = F.when(F.size(a) > F.size(b), _folded(a)).otherwise(a)
+    short_b = F.when(F.size(b) > F.size(a), _folded(b)).otherwise(b)
+    # NULL if the lengths still differ; such pairs stay.
+    differ = F.aggregate(
+        F.zip_with(short_a, short_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    room = (100 + similarity) * differ <= (100 - similarity) * (F.col("n_a") + F.col("n_b"))
+    return near.where(F.coalesce(room, F.lit(True))).select("a", "high_a", "b", "high_b")
+
+
+def _confirmed(near: DataFrame, read: DataFrame, width: int, similarity: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough.
+
+    ``near`` is a stored table, so that Spark knows its size: if few documents are in it, no
+    other text is moved. Only the sets of those documents are written.
+    """
+    spark = read.sparkSession
+    folder = new_work_dir(spark, "shingle-sets")
+    sides = F.array(*(F.struct(F.col(side).alias("node"), F.col(f"high_{side}").alias("high")) for side in "ab"))
+    wanted = near.select(F.inline(sides)).distinct()
+    _sets(read.join(wanted, F.col("doc") == F.col("node")), width).write.parquet(folder)
+    sets = spark.read.parquet(folder)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.distinct().join(left, "a").join(right, "b").select(
+    both = near.select("a", "b").join(left, "a").join(right, "b").select(
         "a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes")
     )
-    return both.where(100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
+    similar = 100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))
+    links = both.where(similar).select("a", "b").distinct().checkpoint()
+    remove_work_dir(spark, folder)
+    return links
 
 
 def _still_apart(keyed: DataFrame, components: DataFrame) -> DataFrame:
@@ -204,13 +262,15 @@ def _grouped(read: DataFrame, width: int, similarity: int) -> DataFrame:
     digests = (
         _set_digests(read, width)
         .groupBy("doc")
-        .agg(F.max(F.struct(*_DIGEST, *_SKETCH)).alias("set"))
+        .agg(F.max(F.struct(*_DIGEST, *_SKETCH, "long_sketch")).alias("set"))
         .select("doc", "set.*")
         .checkpoint()
     )
     first = digests.where("n_shingles > 0").groupBy(*_DIGEST).agg(F.min("doc").alias("node"))
     nodes = digests.join(first, _DIGEST).select("doc", "node")
     sketches = digests.join(nodes.where("doc = node").select("node"), F.col("doc") == F.col("node")).drop("doc", "low")
+    long_sketches = sketches.select("node", "n_shingles", "long_sketch")
+    sketches = sketches.drop("long_sketch")
 
     # Keys that only one document has link nothing; what remains is a small part.
     of_key = Window.partitionBy("key")
@@ -224,34 +284,30 @@ def _grouped(read: DataFrame, width: int, similarity: int) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    wanted = keyed.select("node").distinct().join(sketches.select("node", "high"), "node")
-    sets_folder = new_work_dir(spark, "shingle-sets")
-    _sets(read.join(wanted, F.col("doc") == F.col("node")), width).write.parquet(sets_folder)
-    sets = spark.read.parquet(sets_folder)
-
     star = keyed.join(keyed.groupBy("key").agg(F.min("node").alias("least")), "key").where("node != least")
     pairs = star.select(F.col("node").alias("first"), F.col("least").alias("second")).distinct()
-    near = (
-        pairs.join(sketches.alias("a"), F.col("first") == F.col("a.node"))
-        .join(sketches.alias("b"), F.col("second") == F.col("b.node"))
-        .where(_may_link(similarity))
-        .select(F.col("first").alias("a"), F.col("second").alias("b"))
+    met = pairs.join(sketches.alias("a"), F.col("first") == F.col("a.node")).join(
+        sketches.alias("b"), F.col("second") == F.col("b.node")
     )
-    links = _confirmed(near, sets, similarity).checkpoint()
+    folders = [new_work_dir(spark, "near-pairs") for _ in range(2)]
+    near = stored(_near(met, long_sketches, similarity), "near-pairs", folders[0])
+    links = _confirmed(near, read, width, similarity)
     components = connected_components(links).checkpoint()
 
     apart = _still_apart(keyed, components).join(sketches, "node").checkpoint()
-    near = (
-        apart.alias("a")
-        .join(
-            apart.alias("b"),
-            (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & _may_link(similarity),
-        )
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    others = apart.alias("a").join(
+        apart.alias("b"),
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.group") != F.col("b.group"))
+        & (F.col("a.node") > F.col("b.node"))
+        & _may_link(similarity),
     )
-    links = links.union(_confirmed(near, sets, similarity))
+    # Pairs that were compared before and found too different need no second look.
+    fresh = _near(others, long_sketches, similarity).join(near, ["a", "b"], "left_anti")
+    links = links.union(_confirmed(stored(fresh, "near-pairs", folders[1]), read, width, similarity))
     components = connected_components(links).checkpoint()
-    remove_work_dir(spark, sets_folder)
+    for folder in folders:
+        remove_work_dir(spark, folder)
 
     return (
         digests.select("doc", "n_shingles")

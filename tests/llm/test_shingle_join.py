@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfstat.llm import text_hashing
+from shelfstat.llm import shingle_join, text_hashing
 from shelfstat.llm.components import connected_components
 from shelfstat.llm.shingle_join import document_similarity_groups, link_similar
 from shelfstat.llm.text_hashing import shingle_sets
@@ -71,6 +71,27 @@ def test_table_equals_comparing_all_pairs(spark):
     assert got == grouped(texts, 4, 85)
 
 
+def test_only_long_texts_that_can_be_similar_are_compared_in_full(spark, monkeypatch):
+    rng = random.Random(3)
+    draw = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    passage = draw(1200)
+    texts = {i: " ".join(passage + draw(1800)) for i in range(5)}
+    for i, n in enumerate((505, 530, 1000, 1050, 2100), 1):
+        words = draw(n)
+        texts |= {10 * i: " ".join(words), 10 * i + 1: " ".join(words[: n * 9 // 10]), 10 * i + 2: " ".join(words + draw(n // 10))}
+    compared, confirm = set(), shingle_join._confirmed
+
+    def confirmed(pairs, *args):
+        compared.update(x for r in pairs.collect() for x in (r.a, r.b))
+        return confirm(pairs, *args)
+
+    monkeypatch.setattr(shingle_join, "_confirmed", confirmed)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(docs).collect()}
+    assert got == grouped(texts, 5, 80)
+    assert compared == {i for i in texts if i >= 10}
+
+
 def test_repeated_keys_clashing_columns_and_empty_table(spark):
     rows = [(1, "a b c d e f", 1), (2, "q r", 1), (2, "a b c d e f", 1), (2, "a b c d e f", 1), (None, "a b c d e f", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc int")
