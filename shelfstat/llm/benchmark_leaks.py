@@ -190,6 +190,10 @@ class Items:
                 end = min(place + len(item) // 2 + len(item) + edits, first[row + 1])
                 if end - begin < len(item) - edits:
                     continue
+                # Every word of the item that is nowhere in the stretch costs an edit.
+                missing = len(item) - np.count_nonzero((item[:, None] == words[begin:end]).any(axis=1))
+                if missing > edits:
+                    continue
                 distance = edit_distance(item, words[begin:end])
                 if distance <= edits:
                     confirmed.append((row, number, distance, begin - first[row]))

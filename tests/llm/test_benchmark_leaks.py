@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from shelfstat.llm import benchmark_leaks
 from shelfstat.llm.benchmark_leaks import Search, document_leaks, drop_leaking_documents, edit_distance, find_leaks
+from shelfstat.llm.text_hashing import word_hashes
 from tests.conftest import sf_dir
 
 WORDS = [f"w{i}" for i in range(3000)]
@@ -28,6 +31,23 @@ def test_edit_distance_equals_the_plain_table():
         assert edit_distance(*codes) == plain_distance(item, words)
 
 
+def test_stretches_that_lack_too_many_words_are_not_measured(monkeypatch):
+    measured = []
+
+    def counted(item, words):
+        measured.append(len(item))
+        return edit_distance(item, words)
+
+    monkeypatch.setattr(benchmark_leaks, "edit_distance", counted)
+    item = WORDS[:20]
+    texts = [" ".join(item[:n] + WORDS[100 : 120 - n]) for n in (15, 16, 20)]
+    items = benchmark_leaks.Items([" ".join(item)], Search())
+    words, first = word_hashes(pa.array([f"{text} {' '.join(WORDS[200:240])}" for text in texts]))
+    found = items._confirm(words, first, np.array([[0, 0], [60, 0], [120, 0]]))
+    assert list(zip(found["row"], found["distance"])) == [(1, 4), (2, 0)]
+    assert len(measured) == 2
+
+
 def edited(words, edits, rng):
     words = list(words)
     for _ in range(edits):
