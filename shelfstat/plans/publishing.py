@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.operators.relational import TOTAL, sort_by_keys, to_double, total_by
 from shelfstat.plans import reports as r
-from shelfstat.sinks.writers import cached, sink_csv, sink_orc, sink_parquet, sink_partitioned
+from shelfstat.sinks.writers import cached, sink_csv, sink_orc, sink_parquet, sink_partitioned, update_partitioned
 from shelfstat.sources.readers import read_features, read_sales, read_stores
 from shelfstat.workspace import new_work_dir
 
@@ -155,6 +155,7 @@ def publish_report(
     sources: Sources,
     out_root: str,
     partition_by: list[str] | None = None,
+    update: bool = False,
 ) -> list[tuple[str, str, int]]:
     """Compute ``job``'s report once and publish it; return (report, layout, rows) records.
 
@@ -164,6 +165,9 @@ def publish_report(
     with many distinct values (one folder per CPI value, say) are written by
     all tasks in parallel. ``partition_by`` overrides the job's partition
     columns, e.g. to avoid one folder per value of a near-unique key.
+
+    With ``update``, all layouts of an earlier publication are complete, and only those partition
+    folders are written whose rows have changed since.
     """
     out = out_root.rstrip("/")
     parts = partition_by or job.partition_by
@@ -171,15 +175,14 @@ def publish_report(
     with cached(sort_by_keys(job.build(sources), job.order)) as totals:
         published = to_double(totals, job.measures)
         rows = totals.count()
+        folders, files = f"{out}/{job.name}/partitioned", spark.sparkContext.defaultParallelism
+        if update:  # before the Parquet copy, which tells what the folders hold, is replaced
+            update_partitioned(published, spark.read.parquet(f"{out}/{job.name}/parquet"), folders, parts, files)
+        else:
+            sink_partitioned(published, folders, parts, files)
         sink_csv(published, f"{out}/{job.name}/csv")
         sink_parquet(published, f"{out}/{job.name}/parquet")
         sink_orc(published, f"{out}/{job.name}/orc")
-        sink_partitioned(
-            published,
-            f"{out}/{job.name}/partitioned",
-            parts,
-            files=spark.sparkContext.defaultParallelism,
-        )
         written += [(job.name, layout, rows) for layout in LAYOUTS]
         for name, follow_up in job.follow_ups.items():
             with cached(follow_up(spark, totals)) as result:
@@ -188,9 +191,11 @@ def publish_report(
     return written
 
 
-def publish_with_thresholds(spark: SparkSession, job: ReportJob, sources: Sources, out_root: str) -> list[tuple[str, str, int]]:
+def publish_with_thresholds(
+    spark: SparkSession, job: ReportJob, sources: Sources, out_root: str, update: bool = False
+) -> list[tuple[str, str, int]]:
     """Publish a report and all its follow-ups, those above a threshold included."""
-    records = publish_report(spark, job, sources, out_root)
+    records = publish_report(spark, job, sources, out_root, update=update)
     if job.name in THRESHOLD_FOLLOW_UPS:
         for follow_up, result in threshold_follow_ups(spark, job.name, out_root).items():
             with cached(result):

@@ -73,13 +73,17 @@ def refresh_reports(spark: SparkSession, sources: Sources, out_root: str) -> lis
         fresh.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{out}/weekly_sums")
     sums = _table(spark, f"{out}/weekly_sums", SUMS)
     behind = sums.where("NOT by_dept").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
-    if weeks or behind.exceptAll(_table(spark, f"{out}/published_rows", "rows long")).count():
+    published = _table(spark, f"{out}/published_rows", "rows long")
+    if weeks or behind.exceptAll(published).count():
+        # Partition folders are updated singly only if the last publication was finished.
+        finished = not published.isEmpty()
+        spark.createDataFrame([], "rows long").coalesce(1).write.mode("overwrite").parquet(f"{out}/published_rows")
         of_stores, of_depts = (
             Sources(sums.where(chosen), sources.stores, sources.features) for chosen in ("NOT by_dept", "by_dept")
         )
         for name in REFRESHED_REPORTS:
             job = JOBS_BY_NAME[name]
-            publish_with_thresholds(spark, job, of_depts if job.by_department else of_stores, out)
+            publish_with_thresholds(spark, job, of_depts if job.by_department else of_stores, out, finished)
         behind.write.mode("overwrite").parquet(f"{out}/published_rows")
     return weeks
 

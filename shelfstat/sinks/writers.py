@@ -20,10 +20,11 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # On a local disk Hadoop adds a checksum file to every file and starts a process to set its permissions. With
-# a folder per value that is a third of the time. Parquet pages hold checksums of their own.
+# a folder per value that takes a quarter of the time. Parquet pages hold checksums of their own.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -58,9 +59,30 @@ def sink_partitioned(df: DataFrame, path: str, cols: Sequence[str] | str, files:
     are hash-distributed on the partition columns first, so each partition
     folder gets its rows from few tasks.
     """
-    cols = [cols] if isinstance(cols, str) else list(cols)
+    _write_partitioned(df, path, [cols] if isinstance(cols, str) else list(cols), files, "static")
+
+
+def _write_partitioned(df: DataFrame, path: str, cols: list[str], files: int | None, mode: str) -> None:
     writer = _writer(df, files, cols).options(**_NO_CHECKSUM_FILES)
-    writer.option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
+    writer.option("partitionOverwriteMode", mode).partitionBy(*cols).parquet(path)
+
+
+def update_partitioned(df: DataFrame, before: DataFrame, path: str, cols: Sequence[str], files: int | None = None) -> None:
+    """Bring a directory that holds the rows ``before`` to those of ``df``, writing only folders that differ.
+
+    If a partition value has disappeared, the whole directory is replaced.
+    """
+    cols = list(cols)
+    sides = df.withColumn("side", F.lit(1)).unionByName(before.withColumn("side", F.lit(-1)))
+    rows = sides.groupBy(*df.columns).agg(F.sum("side").alias("more"), F.max("side").alias("side"))
+    values = rows.groupBy(*cols).agg(F.max(F.col("more") != 0).alias("differs"), F.max("side").alias("side"))
+    with cached(values.where("differs")) as differing:
+        if differing.where("side < 0").isEmpty():
+            same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols]
+            changed = df.alias("a").join(differing.alias("b"), same, "left_semi")
+            _write_partitioned(changed, path, cols, files, "dynamic")
+        else:
+            _write_partitioned(df, path, cols, files, "static")
 
 
 def sink_partitioned_nested(df: DataFrame, path: str, cols: Sequence[str] = ("year", "month")) -> None:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shelfstat.plans import export_queries as eq
-from shelfstat.sinks.writers import sink_partitioned
+from shelfstat.sinks.writers import sink_partitioned, update_partitioned
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
@@ -39,3 +39,17 @@ def test_a_partition_folder_holds_a_single_file(spark, scratch_dir):
     sink_partitioned(spark.range(5).selectExpr("id", "id / 4 AS part"), scratch_dir, "part", files=2)
     assert len(_folders(scratch_dir)) == 5
     assert all(len(files) == 1 for files in _folders(scratch_dir).values())
+
+
+def test_updated_partitions_equal_a_full_write(spark, scratch_dir):
+    schema = "part double, value long"
+    table = lambda rows: spark.createDataFrame(rows, schema)
+    before = [(None, 1), (0.5, 1), (0.5, 1), (1.5, 2)]
+    sink_partitioned(table(before), scratch_dir, "part")
+    # A new value, a changed NULL one, and one copy less; then a value that has disappeared.
+    for rows in ([(None, 2), (0.5, 1), (1.5, 2), (2.5, None)], [(None, 2), (1.5, 3)]):
+        update_partitioned(table(rows), table(before), scratch_dir, ["part"], files=2)
+        back = spark.read.schema(schema).parquet(scratch_dir).select("part", "value")
+        assert_same_rows(spark_rows(back), spark_rows(table(rows)))
+        before = rows
+    assert len(_folders(scratch_dir)) == 2
