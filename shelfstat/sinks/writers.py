@@ -6,7 +6,8 @@ rerun never mixes old and new part files. Partitioned writes pin
 session: the whole directory is replaced and a partition value that disappeared
 leaves no stale folder behind. Spark commits a job's files only when every task
 has finished and then writes ``_SUCCESS``, so an interrupted write is never
-marked complete.
+marked complete. Partition folders on a file system that is mounted as local
+are written beside the target and take its place when all are complete.
 
 ``files`` optionally fixes the number of part files (a shuffle); by default
 the writers keep the input's partitioning, which adaptive execution has
@@ -15,10 +16,18 @@ already sized, and never force a single file.
 
 from __future__ import annotations
 
+import os
+import re
+import shutil
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain, groupby
 
-from pyspark import StorageLevel
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +39,9 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_VALUES = "_partition_values"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _writer(df: DataFrame, files: int | None, by: Sequence[str] = ()) -> DataFrameWriter:
     if files is not None:
@@ -59,7 +71,80 @@ def sink_partitioned(df: DataFrame, path: str, cols: Sequence[str] | str, files:
     are hash-distributed on the partition columns first, so each partition
     folder gets its rows from few tasks.
     """
-    _write_partitioned(df, path, [cols] if isinstance(cols, str) else list(cols), files, "static")
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    local = _local_path(df.sparkSession, path)
+    if local is None:
+        _write_partitioned(df, path, cols, files, "static")
+    else:
+        _replace_local_folders(df, path, local, cols, files)
+
+
+def _local_path(spark: SparkSession, path: str) -> str | None:
+    """Where the machines find ``path`` among their own files; None if it is on other storage."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _replace_local_folders(df: DataFrame, path: str, local: str, cols: list[str], files: int | None) -> None:
+    """Write partition folders as plain files.
+
+    Hadoop starts two processes for every folder on a local disk, to set permissions. With a folder for
+    each of many values, that and the set-up of Spark's writer take nearly all the time.
+    """
+    # The values as Spark names folders by them; NULL and empty text share a folder.
+    values = F.concat_ws("\0", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    rows = df.withColumn(_VALUES, values)
+    rows = rows if files is None else rows.repartition(files, _VALUES)
+    rows = rows.sortWithinPartitions(_VALUES).drop(*cols)
+    draft = f"{os.path.dirname(local)}/_{os.path.basename(local)}-{uuid.uuid4().hex}"
+    os.makedirs(draft)
+    try:
+        written = rows.mapInArrow(lambda batches: _write_folders(batches, draft, cols), "folders long")
+        written.write.format("noop").mode("overwrite").save()
+        open(f"{draft}/_SUCCESS", "w").close()
+        # Spark empties the target; a folder can take the place of an empty one in a single step.
+        emptied = df.limit(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        emptied.option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
+        os.rename(draft, local)
+    except BaseException:
+        shutil.rmtree(draft, ignore_errors=True)
+        raise
+
+
+def _write_folders(batches: Iterator[pa.RecordBatch], root: str, cols: list[str]) -> Iterator[pa.RecordBatch]:
+    """Write rows, sorted by their partition values, to a file in the folder of each value."""
+    task = TaskContext.get()
+    name = f"part-{task.partitionId():05d}.parquet"
+    count = 0
+    for values, pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
+        parts = zip(cols, values.split("\0"))
+        folder = "/".join([root, *(f"{_folder_text(c)}={_folder_text(v) or _NULL_FOLDER}" for c, v in parts)])
+        os.makedirs(folder, exist_ok=True)
+        # A repeated task replaces the file as a whole.
+        unfinished = f"{folder}/_{task.taskAttemptId()}-{name}"
+        first = next(pieces)
+        with pq.ParquetWriter(unfinished, first[1].schema) as writer:
+            for _, rows in chain([first], pieces):
+                writer.write_batch(rows)
+        os.replace(unfinished, f"{folder}/{name}")
+        count += 1
+    yield pa.RecordBatch.from_pydict({"folders": [count]})
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Runs of rows with the same partition values."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch.column(_VALUES))
+        rows, start = batch.drop_columns([_VALUES]), 0
+        for values, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield values, rows.slice(start, end - start)
+            start = end
+
+
+def _folder_text(text: str) -> str:
+    """Text as it stands in the names of partition folders."""
+    return re.sub(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", text)
 
 
 def _write_partitioned(df: DataFrame, path: str, cols: list[str], files: int | None, mode: str) -> None:
@@ -82,7 +167,7 @@ def update_partitioned(df: DataFrame, before: DataFrame, path: str, cols: Sequen
             changed = df.alias("a").join(differing.alias("b"), same, "left_semi")
             _write_partitioned(changed, path, cols, files, "dynamic")
         else:
-            _write_partitioned(df, path, cols, files, "static")
+            sink_partitioned(df, path, cols, files)
 
 
 def sink_partitioned_nested(df: DataFrame, path: str, cols: Sequence[str] = ("year", "month")) -> None:
