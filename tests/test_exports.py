@@ -8,7 +8,7 @@ import os
 import pytest
 
 from shelfstat.plans import export_queries as eq
-from shelfstat.sinks.writers import sink_partitioned, update_partitioned
+from shelfstat.sinks.writers import read_published, sink_partitioned, update_partitioned
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
@@ -77,6 +77,21 @@ def test_a_failed_write_leaves_the_earlier_folders(spark, scratch_dir):
     assert os.listdir(scratch_dir) == ["table"]
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    table = spark.range(300).selectExpr("id", "id AS part")
+    sink_partitioned(table, scratch_dir, "part", files=2)
+    sc, group = spark.sparkContext, "listing of many folders"
+    sc.setJobGroup(group, group)
+    try:
+        back = read_published(spark, scratch_dir, "partitioned", table.schema, ["part"])
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(i) for job in status.getJobIdsForGroup(group) for i in status.getJobInfo(job).stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages) <= 4 * sc.defaultParallelism
+    assert_same_rows(spark_rows(back), spark_rows(table))
+
+
 def test_updated_partitions_equal_a_full_write(spark, scratch_dir):
     schema = "part double, value long"
     table = lambda rows: spark.createDataFrame(rows, schema)
